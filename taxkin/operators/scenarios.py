@@ -33,6 +33,7 @@ def current_results(results: DataFrame) -> DataFrame:
     ordered = F.struct("computed_at", "run_id", *RESULT_VALUES)
     return (
         results.withColumn("scenario", normalize_scenario())
+        .withColumn("computed_at", F.col("computed_at").cast("timestamp"))
         .groupBy("scenario", "RECID")
         .agg(F.max(ordered).alias("_r"))
         .select("scenario", "RECID", *[F.col(f"_r.{c}").alias(c) for c in ["run_id", "computed_at", *RESULT_VALUES]])

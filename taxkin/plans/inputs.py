@@ -45,6 +45,11 @@ class SurveyInputs:
     data_dir: str
     cfg: SurveyConfig = DEFAULT_CONFIG
 
+    def use(self, name: str, df: DataFrame) -> "SurveyInputs":
+        """Replace a derived table (e.g. ``persons``) with ``df``, such as a written copy."""
+        self.__dict__[name] = df
+        return self
+
     def table(self, name: str) -> DataFrame:
         return tables.read_table(self.spark, self.data_dir, name)
 
