@@ -17,7 +17,9 @@ from taxkin.functions.recodes import nz, nz_sum
 INKIND = ["SPM_SnapSub", "SPM_CapHouseSub", "SPM_SchLunch", "SPM_EngVal", "SPM_WICval"]
 EXPENSES = ["SPM_CapWkCCXpns", "SPM_MedXpns"]
 
-POVERTY_UNIT = Window.partitionBy("SPM_ID")
+def poverty_unit_window() -> Window:
+    """All persons of a poverty (SPM) unit."""
+    return Window.partitionBy("SPM_ID")
 
 
 def inkind() -> Column:
@@ -41,9 +43,9 @@ def pooled_unit_tax(attached: DataFrame, taxes: dict[str, str]) -> DataFrame:
     cols = {}
     for prefix, tax in taxes.items():
         cols[f"{prefix}_hh_tax"] = F.coalesce(
-            F.sum(F.when(F.col("_first_of_unit"), F.col(tax))).over(POVERTY_UNIT), F.lit(0.0)
+            F.sum(F.when(F.col("_first_of_unit"), F.col(tax))).over(poverty_unit_window()), F.lit(0.0)
         )
-        cols[f"{prefix}_missing_tax"] = F.max(F.col(tax).isNull()).over(POVERTY_UNIT)
+        cols[f"{prefix}_missing_tax"] = F.max(F.col(tax).isNull()).over(poverty_unit_window())
     return marked.withColumns(cols).drop("_first_of_unit")
 
 
@@ -106,7 +108,7 @@ def closed_gap_resources(scored: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG)
     return area.withColumns({
         "closedgap_resources": F.when(F.col("reform_pov") == 1, F.col("SPM_Resources"))
         .otherwise(F.col("reform_resources")),
-        "wt": F.sum("wt").over(POVERTY_UNIT),
+        "wt": F.sum("wt").over(poverty_unit_window()),
     })
 
 

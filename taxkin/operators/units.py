@@ -24,7 +24,9 @@ from taxkin.functions.predicates import (
     disabled_nonworker, flag, known, low_income_partner, married_with_spouse, student,
 )
 
-HOUSEHOLD = Window.partitionBy("SERIAL")
+def household_window() -> Window:
+    """All persons of a household."""
+    return Window.partitionBy("SERIAL")
 
 
 def unit_window(unit: str = "TAXID") -> Window:
@@ -71,7 +73,7 @@ def provisional_units(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) ->
 
 def _housemate_value(pointer: str, value: str) -> Column:
     """``value`` of the housemate whose PERNUM equals ``pointer``; null for 0 or dangling."""
-    members = F.collect_list(F.struct(F.col("PERNUM").alias("p"), F.col(value).alias("v"))).over(HOUSEHOLD)
+    members = F.collect_list(F.struct(F.col("PERNUM").alias("p"), F.col(value).alias("v"))).over(household_window())
     match = F.filter(members, lambda m: m["p"] == F.col(pointer))
     return F.when(F.col(pointer) != 0, F.try_element_at(match, F.lit(1))["v"])
 
