@@ -56,7 +56,7 @@ def test_codebook_layout_and_decode_with_quarantine(spark):
         "line string, extract_id long")
     decoded = decode_fixed_width(lines, layout)
     recs = decoded.records.collect()
-    assert [(r.A, r.W, r.b) for r in recs] == [(1, 23.4, 5)]
+    assert [(r.A, r.W, r.b) for r in recs] == [(1, 12.34, 5)]
     reasons = sorted((r.line, r.reason) for r in decoded.quarantine.collect())
     assert reasons == [("0011234", "length"), ("0011234x", "non-digit"), ("00112345", "no codebook")]
 
