@@ -58,7 +58,7 @@ def test_codebook_layout_and_decode_with_quarantine(spark):
     recs = decoded.records.collect()
     assert [(r.A, r.W, r.b) for r in recs] == [(1, 12.34, 5)]
     reasons = sorted((r.line, r.reason) for r in decoded.quarantine.collect())
-    assert reasons == [("0011234", "length"), ("0011234x", "non-digit"), ("00112345", "no codebook")]
+    assert reasons == [("0011234", "length"), ("00112345", "no codebook"), ("0011234x", "non-digit")]
 
 
 def test_unique_by_key_collapses_copies_and_fails_on_conflict(spark):
