@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxkin.session import checkpoint_root
+
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
 
 
@@ -220,7 +222,13 @@ def weighted_quantiles(
     inside partitions.  Equal values share a partition.  Output: measure, quantile, value.
     """
     n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = values.repartitionByRange(n, measure, value).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(values.sparkSession)
+    # Written once so that partition totals and cumulative sums see the same partitions.
+    ranged = (
+        values.repartitionByRange(n, measure, value)
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
     part_totals = ranged.groupBy(measure, "_pid").agg(F.sum(weight).alias("_pw"))
     prior = Window.partitionBy(measure).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
