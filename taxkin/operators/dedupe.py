@@ -21,14 +21,19 @@ def fail_where(df: DataFrame, bad, message: str) -> DataFrame:
     return df.where(F.when(bad, F.raise_error(F.lit(message))).otherwise(F.lit(True)))
 
 
-def unique_by_key(df: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
+def unique_by_key(
+    df: DataFrame, keys: Sequence[str], source: str, keep: Sequence[str] | None = None
+) -> DataFrame:
     """One row per key, failing the job when a key holds two different rows.
 
     A single aggregation on the key keeps any one copy and compares a hash of every
-    column across the copies, so exact repeats collapse with map-side combining.
+    column across the copies, so exact repeats collapse with map-side combining.  Only
+    the ``keep`` columns (default: all) are carried through the aggregation; the
+    comparison always covers the whole row.
     """
     keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
+    out_cols = list(df.columns) if keep is None else keys + [c for c in keep if c not in keys]
+    rest = [c for c in out_cols if c not in keys]
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     grouped = df.groupBy(*keys).agg(
         F.any_value(F.struct(*rest)).alias("_row"),
@@ -39,4 +44,4 @@ def unique_by_key(df: DataFrame, keys: Sequence[str], source: str) -> DataFrame:
         F.col("_conflict"),
         f"{source}: a key ({', '.join(keys)}) holds two different rows",
     )
-    return checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+    return checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*out_cols)

@@ -46,10 +46,12 @@ def housing_unit(serialno: str) -> F.Column:
     return F.coalesce(F.col(serialno).contains("HU"), F.lit(False))
 
 
-def state_housing_acs(acs: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def state_housing_acs(
+    acs: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, keep: list[str] | None = None
+) -> DataFrame:
     """The state's census housing-unit person rows, identical repeats once."""
     rows = acs.where((F.col("ST") == cfg.state) & housing_unit("SERIALNO"))
-    return unique_by_key(rows, ["SERIALNO", "SPORDER"], "acs_persons")
+    return unique_by_key(rows, ["SERIALNO", "SPORDER"], "acs_persons", keep=keep)
 
 
 def link_persons(
@@ -64,7 +66,7 @@ def link_persons(
     rows in any source fails the job.  Columns come unchanged from their source; the 80
     replicate weights become the array ``PWGTP``.
     """
-    acs_rows = state_housing_acs(acs, cfg)
+    acs_rows = state_housing_acs(acs, cfg, keep=[*ACS_PERSON_COLUMNS, *replicate_columns(cfg)])
     acs_side = acs_rows.select(
         census_serial_number(F.col("SERIALNO")).alias("_cb"),
         F.col("SPORDER").cast("long").alias("_pn"),
@@ -80,7 +82,7 @@ def link_persons(
         F.col("PERNUM"),
         *EXTRACT_PERSON_COLUMNS,
     )
-    spm_rows = unique_by_key(spm, ["serialno", "sporder"], "spm_persons")
+    spm_rows = unique_by_key(spm, ["serialno", "sporder"], "spm_persons", keep=SPM_PERSON_COLUMNS)
     spm_side = spm_rows.select(
         census_serial_number(F.col("serialno")).alias("_cb"),
         F.col("sporder").cast("long").alias("_pn"),

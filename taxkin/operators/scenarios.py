@@ -28,11 +28,14 @@ def current_results(results: DataFrame) -> DataFrame:
     """One row per (scenario, RECID): the row with the latest computed_at, ties to the larger run_id.
 
     Taking the maximum of (computed_at, run_id, values) is order-independent and
-    idempotent, so repeated, re-sent and late rows never replace a newer one.
+    idempotent, so repeated, re-sent and late rows never replace a newer one.  Rows are
+    hash-partitioned by RECID first, so this aggregation and the per-unit pivot of
+    ``scenario_columns`` share one shuffle.
     """
     ordered = F.struct("computed_at", "run_id", *RESULT_VALUES)
     return (
-        results.withColumn("scenario", normalize_scenario())
+        results.repartition("RECID")
+        .withColumn("scenario", normalize_scenario())
         .withColumn("computed_at", F.col("computed_at").cast("timestamp"))
         .groupBy("scenario", "RECID")
         .agg(F.max(ordered).alias("_r"))

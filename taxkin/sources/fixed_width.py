@@ -33,10 +33,10 @@ class DecodedExtract:
 
 
 def _fields_by_extract(layout: DataFrame) -> dict[int, list[Field]]:
-    n = layout.count()
-    if n > MAX_LAYOUT_ROWS:
-        raise ValueError(f"codebook layout has {n} rows; expected a codebook, not data")
-    rows = layout.orderBy("extract_id", "var_order").collect()
+    rows = layout.limit(MAX_LAYOUT_ROWS + 1).collect()
+    if len(rows) > MAX_LAYOUT_ROWS:
+        raise ValueError("codebook layout is larger than any codebook; expected a codebook, not data")
+    rows = sorted(rows, key=lambda r: (r["extract_id"], r["var_order"]))
     out: dict[int, list[Field]] = {}
     for r in rows:
         out.setdefault(r["extract_id"], []).append(
@@ -52,6 +52,24 @@ def _field_value(f: Field):
     return raw.alias(f.name)
 
 
+def _tiles_record(flist: list[Field], record_length: int) -> bool:
+    """The fields cover positions 1..record_length exactly once."""
+    covered = sorted((f.start, f.start + f.width - 1) for f in flist)
+    pos = 1
+    for start, end in covered:
+        if start != pos:
+            return False
+        pos = end + 1
+    return pos == record_length + 1
+
+
+def _all_digits(flist: list[Field], record_length: int):
+    """Every field is all digits: one check of the whole line when the fields tile it."""
+    if _tiles_record(flist, record_length):
+        return F.col("_line").rlike("^[0-9]+$")
+    return F.concat(*[F.substring(F.col("_line"), f.start, f.width) for f in flist]).rlike("^[0-9]+$")
+
+
 def decode_fixed_width(lines: DataFrame, layout: DataFrame) -> DecodedExtract:
     """Decode ``lines`` (line, extract_id) with ``layout`` (see ``codebook_layout``).
 
@@ -65,16 +83,15 @@ def decode_fixed_width(lines: DataFrame, layout: DataFrame) -> DecodedExtract:
     cleaned = lines.select(
         F.col("extract_id").cast("long").alias("extract_id"),
         F.col("line"),
-        F.regexp_replace(F.col("line"), r"[ \r]+$", "").alias("_line"),
+        F.expr("trim(TRAILING ' \\r' FROM line)").alias("_line"),
     ).where(F.length("_line") > 0)
 
     decoded_parts = []
     reasons = F.lit("no codebook")
     for extract_id, flist in fields.items():
         record_length = sum(f.width for f in flist)
-        digits = F.concat(*[F.substring(F.col("_line"), f.start, f.width) for f in flist])
         ok_length = F.length("_line") == record_length
-        ok_digits = digits.rlike("^[0-9]+$")
+        ok_digits = _all_digits(flist, record_length)
         is_this = F.col("extract_id") == extract_id
         reasons = (
             F.when(is_this & ~ok_length, F.lit("length"))
