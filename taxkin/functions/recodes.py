@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column
@@ -68,3 +69,11 @@ def nz_sum(*terms) -> Column:
 def nz_diff(first, *subtracted) -> Column:
     """first - sum(subtracted), every null term counting as 0."""
     return reduce(lambda a, b: a - b, [nz(t) for t in subtracted], nz(first))
+
+
+def percent_label(share, accuracy: float = 1.0) -> Column:
+    """A share as a percent label rounded to a multiple of ``accuracy``, e.g. 0.364 -> '36%'."""
+    c = F.col(share) if isinstance(share, str) else share
+    pct = F.bround(c * F.lit(100.0) / F.lit(accuracy), 0) * F.lit(accuracy)
+    digits = max(0, -math.floor(math.log10(accuracy))) if accuracy < 1 else 0
+    return F.concat(F.format_number(pct, digits), F.lit("%"))

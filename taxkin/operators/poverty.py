@@ -30,22 +30,26 @@ def expenses() -> Column:
     return nz_sum(*EXPENSES)
 
 
-def pooled_unit_tax(attached: DataFrame, taxes: dict[str, str]) -> DataFrame:
+def pooled_unit_tax(attached: DataFrame, taxes: dict[str, str], missing: str = "skip") -> DataFrame:
     """Per person, the poverty unit's total of each tax column over its distinct tax units.
 
     ``taxes`` maps an output prefix to a tax column, e.g. {"base": "Base_combined"}.
-    Adds ``{prefix}_hh_tax`` (known taxes summed, 0 when none is known) and
-    ``{prefix}_missing_tax`` (some member's tax is unknown).  Each TAXID counts once per
-    poverty unit, even when two units owe the same amount.
+    Adds ``{prefix}_hh_tax`` and ``{prefix}_missing_tax`` (some member's tax is
+    unknown).  Each TAXID counts once per poverty unit, even when two units owe the same
+    amount.  ``missing="skip"`` sums the known taxes (0 when none is known);
+    ``missing="propagate"`` makes the unit's tax null when any is unknown, which the
+    resource formula then counts as zero tax.
     """
     first_member = F.row_number().over(Window.partitionBy("SPM_ID", "TAXID").orderBy("SERIAL", "PERNUM")) == 1
     marked = attached.repartition("SPM_ID").withColumn("_first_of_unit", first_member)
     cols = {}
     for prefix, tax in taxes.items():
-        cols[f"{prefix}_hh_tax"] = F.coalesce(
+        total = F.coalesce(
             F.sum(F.when(F.col("_first_of_unit"), F.col(tax))).over(poverty_unit_window()), F.lit(0.0)
         )
-        cols[f"{prefix}_missing_tax"] = F.max(F.col(tax).isNull()).over(poverty_unit_window())
+        any_missing = F.max(F.col(tax).isNull()).over(poverty_unit_window())
+        cols[f"{prefix}_missing_tax"] = any_missing
+        cols[f"{prefix}_hh_tax"] = F.when(~any_missing, total) if missing == "propagate" else total
     return marked.withColumns(cols).drop("_first_of_unit")
 
 

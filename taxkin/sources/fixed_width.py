@@ -111,3 +111,10 @@ def decode_fixed_width(lines: DataFrame, layout: DataFrame) -> DecodedExtract:
         .where(F.col("reason").isNotNull())
     )
     return DecodedExtract(records=records, quarantine=quarantine)
+
+
+def read_fixed_width_files(spark, path: str, extract_id: int) -> DataFrame:
+    """Extract lines from text files as (line, extract_id), ready for ``decode_fixed_width``."""
+    return spark.read.text(path).select(
+        F.col("value").alias("line"), F.lit(extract_id).cast("long").alias("extract_id")
+    )

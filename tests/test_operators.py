@@ -84,3 +84,25 @@ def test_recodes(spark):
         ("Hispanic (Any Race)", "Adult", None, None),
         (None, "Adult", "$15,000 - $19,999", 4),
     ]
+
+
+def test_prefix_columns_and_percent_label(spark):
+    from taxkin.functions.recodes import percent_label
+    from taxkin.operators.scenarios import prefix_columns
+    df = spark.createDataFrame([(1, 2.0, 0.364)], "RECID long, combined double, s double")
+    assert prefix_columns(df, "Base_").columns == ["RECID", "Base_combined", "Base_s"]
+    row = df.select(percent_label("s").alias("a"), percent_label("s", 2).alias("b"),
+                    percent_label("s", 0.1).alias("c")).first()
+    assert (row.a, row.b, row.c) == ("36%", "36%", "36.4%")
+
+
+def test_codebook_and_lines_from_files(spark, tmp_path):
+    from taxkin.sources.codebook import read_codebook_files
+    from taxkin.sources.fixed_width import read_fixed_width_files
+    (tmp_path / "book.xml").write_text(CODEBOOK)
+    (tmp_path / "lines.dat").write_text("00112345\n0011234x\n")
+    layout = read_codebook_files(spark, str(tmp_path / "book.xml"), 7)
+    assert [r.name for r in layout.orderBy("var_order").collect()] == ["A", "W", "b"]
+    lines = read_fixed_width_files(spark, str(tmp_path / "lines.dat"), 7)
+    decoded = decode_fixed_width(lines, layout)
+    assert decoded.records.count() == 1 and decoded.quarantine.count() == 1

@@ -101,3 +101,12 @@ def test_weighted_quantiles_fall_in_band(spark):
         below = sum(w for _, v, w in rows if v < q) / total
         at_or_below = sum(w for _, v, w in rows if v <= q) / total
         assert below <= p + 0.01 and at_or_below >= p - 0.01
+
+
+def test_missing_result_can_propagate(attached):
+    one_missing = attached.withColumn(
+        "Base_combined", F.when(F.col("PERNUM") == 3, F.lit(None)).otherwise(F.col("Base_combined")))
+    pooled = poverty.pooled_unit_tax(one_missing, {"base": "Base_combined"}, missing="propagate")
+    r = poverty.resources("base_hh_tax")
+    row = pooled.select("base_hh_tax", r.alias("res")).first()
+    assert row.base_hh_tax is None and row.res == 42000.0 + 1500.0 - 1300.0 - 7400.0
