@@ -34,14 +34,16 @@ def unique_by_key(
     keys = list(keys)
     out_cols = list(df.columns) if keep is None else keys + [c for c in keep if c not in keys]
     rest = [c for c in out_cols if c not in keys]
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    # Wide expressions are written as SQL text: one parse instead of a call per column.
+    quoted = ", ".join(f"`{c}`" for c in rest)
+    row_hash = "xxhash64(*)"
     grouped = df.groupBy(*keys).agg(
-        F.any_value(F.struct(*rest)).alias("_row"),
-        (F.min(row_hash) != F.max(row_hash)).alias("_conflict"),
+        F.expr(f"any_value(struct({quoted}))").alias("_row"),
+        F.expr(f"min({row_hash}) <> max({row_hash})").alias("_conflict"),
     )
     checked = fail_where(
         grouped,
         F.col("_conflict"),
         f"{source}: a key ({', '.join(keys)}) holds two different rows",
     )
-    return checked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*out_cols)
+    return checked.selectExpr(*[f"`{k}`" for k in keys], "_row.*")

@@ -62,7 +62,7 @@ def link_persons(
 ) -> DataFrame:
     """One row per person of the state's housing units found in all three files.
 
-    ``extract`` is the decoded extract (distinct records).  A key holding two different
+    ``extract`` is the decoded extract (repeated records allowed).  A key holding two different
     rows in any source fails the job.  Columns come unchanged from their source; the 80
     replicate weights become the array ``PWGTP``.
     """

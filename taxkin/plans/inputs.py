@@ -89,9 +89,14 @@ class SurveyInputs:
     def extract(self) -> DataFrame:
         return self.decoded.records
 
+    @cached_property
+    def extract_rows(self) -> DataFrame:
+        """Decoded extract rows before removing repeats; linking dedupes them by key."""
+        return self.decoded.rows
+
     @cached_property
     def persons(self) -> DataFrame:
-        return linkage.link_persons(self.acs, self.extract, self.spm, self.cfg)
+        return linkage.link_persons(self.acs, self.extract_rows, self.spm, self.cfg)
 
     @cached_property
     def roles(self) -> DataFrame:

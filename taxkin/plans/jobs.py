@@ -63,6 +63,7 @@ def build_tax_units(
     extract = _materialize(spark, inputs.extract, outputs, "extract")
     _materialize(spark, inputs.decoded.quarantine, outputs, "extract_quarantine")
     inputs.use("extract", extract)
+    inputs.use("extract_rows", extract)
     persons = _materialize(spark, inputs.persons, outputs, "persons")
     inputs.use("persons", persons)
     roles = _materialize(spark, inputs.roles, outputs, "roles")

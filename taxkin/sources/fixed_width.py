@@ -28,8 +28,9 @@ class Field:
 
 @dataclass
 class DecodedExtract:
-    records: DataFrame
-    quarantine: DataFrame
+    records: DataFrame  # one row per distinct decoded record
+    quarantine: DataFrame  # malformed lines with extract_id and reason
+    rows: DataFrame  # every valid line decoded, repeats included
 
 
 def _fields_by_extract(layout: DataFrame) -> dict[int, list[Field]]:
@@ -100,17 +101,17 @@ def decode_fixed_width(lines: DataFrame, layout: DataFrame) -> DecodedExtract:
             .otherwise(reasons)
         )
         part = cleaned.where(is_this & ok_length & ok_digits).select(*[_field_value(f) for f in flist])
-        decoded_parts.append(part.dropDuplicates())
+        decoded_parts.append(part)
 
     if decoded_parts:
-        records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), decoded_parts)
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), decoded_parts)
     else:
-        records = cleaned.limit(0).select()
+        rows = cleaned.limit(0).select()
     quarantine = (
         cleaned.select("extract_id", "line", reasons.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
-    return DecodedExtract(records=records, quarantine=quarantine)
+    return DecodedExtract(records=rows.dropDuplicates(), quarantine=quarantine, rows=rows)
 
 
 def read_fixed_width_files(spark, path: str, extract_id: int) -> DataFrame:
