@@ -189,15 +189,22 @@ def credit_eligibility(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -
 
 
 def unit_status_expr(members: Column, spouses: Column, null_roles: Column,
-                     non_payers: Column, heads: Column) -> Column:
-    """Whether a unit is exported, or the first reason it is dropped."""
-    return (
+                     non_payers: Column, heads: Column, payers: Column | None = None,
+                     keep_claimed: bool = True) -> Column:
+    """Whether a unit is exported, or the first reason it is dropped.
+
+    With ``keep_claimed=False`` a unit headed by a claimed dependent (no Payer) is
+    dropped as 'dropped_claimed_dependent' instead of being exported.
+    """
+    expr = (
         F.when(null_roles > 0, F.lit("dropped_null_role"))
         .when(spouses > 1, F.lit("dropped_spouses"))
         .when(non_payers == members, F.lit("dropped_all_dependents"))
         .when(heads == 0, F.lit("dropped_no_head"))
-        .otherwise(F.lit("kept"))
     )
+    if not keep_claimed and payers is not None:
+        expr = expr.when(payers == 0, F.lit("dropped_claimed_dependent"))
+    return expr.otherwise(F.lit("kept"))
 
 
 def _role_counts() -> dict[str, Column]:
@@ -211,11 +218,11 @@ def _role_counts() -> dict[str, Column]:
     }
 
 
-def unit_status(roles: DataFrame) -> DataFrame:
+def unit_status(roles: DataFrame, keep_claimed: bool = True) -> DataFrame:
     """Per person: their unit's status and whether they are its head.
 
     The head of a kept unit is its 'Payer', or its 'Claimed Dependent' when it has no
-    Payer.
+    Payer (see ``unit_status_expr`` for ``keep_claimed``).
     """
     unit = unit_window("TAXID")
     counts = {f"_unit_{k}": v.over(unit) for k, v in _role_counts().items()}
@@ -225,7 +232,8 @@ def unit_status(roles: DataFrame) -> DataFrame:
     return (
         roles.withColumns(counts)
         .withColumns({
-            "unit_status": unit_status_expr(c("members"), c("spouses"), c("null_roles"), c("non_payers"), c("heads")),
+            "unit_status": unit_status_expr(c("members"), c("spouses"), c("null_roles"), c("non_payers"),
+                                            c("heads"), c("payers"), keep_claimed),
             "is_head": known(F.col("payer_id") == PAYER)
             | (known(F.col("payer_id") == CLAIMED_DEPENDENT) & (c("payers") == 0)),
         })
@@ -233,17 +241,18 @@ def unit_status(roles: DataFrame) -> DataFrame:
     )
 
 
-def valid_units(roles: DataFrame) -> DataFrame:
+def valid_units(roles: DataFrame, keep_claimed: bool = True) -> DataFrame:
     """One row per final TAXID: members, spouses and status (kept or why dropped)."""
     agg = roles.groupBy("SERIAL", "TAXID").agg(*[v.alias(k) for k, v in _role_counts().items()])
     return agg.select(
         "TAXID", "members", "spouses",
         unit_status_expr(F.col("members"), F.col("spouses"), F.col("null_roles"),
-                         F.col("non_payers"), F.col("heads")).alias("status"),
+                         F.col("non_payers"), F.col("heads"), F.col("payers"), keep_claimed).alias("status"),
     )
 
 
-def form_tax_units(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def form_tax_units(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG,
+                   keep_claimed: bool = True) -> DataFrame:
     """Linked persons to persons with final units, roles, credit flags and unit status."""
     return (
         by_household(persons)
@@ -253,7 +262,7 @@ def form_tax_units(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Da
         .transform(lambda d: dependency_reason(d, cfg))
         .transform(lambda d: assign_roles(d, cfg))
         .transform(lambda d: credit_eligibility(d, cfg))
-        .transform(unit_status)
+        .transform(lambda d: unit_status(d, keep_claimed))
     )
 
 

@@ -70,3 +70,11 @@ def test_result_does_not_depend_on_partitioning(spark, roles):
     shuffled = units.form_tax_units(persons_df(spark).repartition(5).orderBy(F.rand(7)))
     again = sorted(tuple(r) for r in records.numbered_records(records.unit_records(shuffled), ).collect())
     assert again == base
+
+
+def test_claimed_dependents_can_be_dropped(spark):
+    roles = units.form_tax_units(persons_df(spark), keep_claimed=False)
+    status = {r.TAXID: r.status for r in units.valid_units(roles, keep_claimed=False).collect()}
+    assert status[410202] == "dropped_claimed_dependent"
+    kept = {r.TAXID for r in records.unit_records(roles).collect()}
+    assert 410202 not in kept and len(kept) == len(EXPECTED_RECORDS) - 1
