@@ -57,18 +57,14 @@ def provisional_units(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) ->
         | disabled_nonworker()
     )
     family_unit = unit_key(0, F.col("SUBFAM"))
-    return (
-        persons.withColumns({
-            "TAXSIZE": F.count(F.lit(1)).over(Window.partitionBy("SERIAL", "FAMUNIT", "SUBFAM")),
-            "dependent_flag": F.when(stays, F.lit(1)),
-        })
-        .withColumn(
-            "TAXID",
-            F.when(in_main & F.col("dependent_flag").isNull(), unit_key(1, F.col("PERNUM")))
-            .otherwise(family_unit),
-        )
-        .withColumn("provisional_TAXID", F.col("TAXID"))
-    )
+    split_off = in_main & ~stays
+    taxid = F.when(split_off, unit_key(1, F.col("PERNUM"))).otherwise(family_unit)
+    return persons.withColumns({
+        "TAXSIZE": F.count(F.lit(1)).over(Window.partitionBy("SERIAL", "FAMUNIT", "SUBFAM")),
+        "dependent_flag": F.when(stays, F.lit(1)),
+        "TAXID": taxid,
+        "provisional_TAXID": taxid,
+    })
 
 
 def _housemate_value(pointer: str, value: str) -> Column:
@@ -94,15 +90,14 @@ def reattach_students(units: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> D
     are re-keyed to key(0, SUBFAM) even if the parent was split off.
     """
     is_student = student(cfg)
-    flagged = units.withColumns({
-        "MOM_flag": flag((F.col("MOMLOC") != 0) & is_student),
-        "POP_flag": flag((F.col("POPLOC") != 0) & is_student),
+    mom_flag = flag((F.col("MOMLOC") != 0) & is_student)
+    pop_flag = flag((F.col("POPLOC") != 0) & is_student)
+    after_father = units.withColumns({
+        "MOM_flag": mom_flag,
+        "POP_flag": pop_flag,
         "provisional_SUBFAM": F.col("SUBFAM"),
+        "SUBFAM": F.coalesce(F.when(pop_flag == 1, _housemate_value("POPLOC", "SUBFAM")), F.col("SUBFAM")),
     })
-    after_father = flagged.withColumn(
-        "SUBFAM",
-        F.coalesce(F.when(F.col("POP_flag") == 1, _housemate_value("POPLOC", "SUBFAM")), F.col("SUBFAM")),
-    )
     after_mother = after_father.withColumn(
         "SUBFAM",
         F.coalesce(F.when(F.col("MOM_flag") == 1, _housemate_value("MOMLOC", "SUBFAM")), F.col("SUBFAM")),
@@ -121,9 +116,10 @@ def dependent_flags(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> D
         | (disabled_nonworker() & known(F.col("age") > cfg.adult_age - 1))
         | low_income_partner(cfg)
     )
-    return persons.withColumn("dependent_flag2", dependent.cast("int")).withColumn(
-        "payer", F.lit(1) - F.col("dependent_flag2")
-    )
+    return persons.withColumns({
+        "dependent_flag2": dependent.cast("int"),
+        "payer": F.lit(1) - dependent.cast("int"),
+    })
 
 
 def dependency_reason(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -155,16 +151,14 @@ def assign_roles(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Data
     """
     unit = unit_window("TAXID")
     rank = F.row_number().over(unit.orderBy(F.desc("payer"), F.col("PERNUM")))
+    is_payer = F.col("payer") == 1
     ranked = persons.withColumns({
         "DepHH": (F.min("dependent_flag2").over(unit) == 1).cast("int"),
-        "payer_rank": F.when(F.col("payer") == 1, rank),
+        "payer_rank": F.when(is_payer, rank),
+        "ranked_payer_id": F.when(F.col("payer") == 0, F.lit(NON_PAYER))
+        .when(is_payer & (rank == 1), F.lit(PAYER))
+        .when(is_payer & (rank == 2), F.lit(SPOUSE)),
     })
-    ranked = ranked.withColumn(
-        "ranked_payer_id",
-        F.when(F.col("payer") == 0, F.lit(NON_PAYER))
-        .when(F.col("payer_rank") == 1, F.lit(PAYER))
-        .when(F.col("payer_rank") == 2, F.lit(SPOUSE)),
-    )
     all_dependent = known(F.col("DepHH") == 1)
     claimed = all_dependent & known(F.col("dependent_rule") == RULE_STUDENT) & known(F.col("TAXSIZE") == 1)
     return ranked.withColumns({
@@ -225,20 +219,14 @@ def unit_status(roles: DataFrame, keep_claimed: bool = True) -> DataFrame:
     Payer (see ``unit_status_expr`` for ``keep_claimed``).
     """
     unit = unit_window("TAXID")
-    counts = {f"_unit_{k}": v.over(unit) for k, v in _role_counts().items()}
-    def c(k: str) -> Column:
-        return F.col(f"_unit_{k}")
-
-    return (
-        roles.withColumns(counts)
-        .withColumns({
-            "unit_status": unit_status_expr(c("members"), c("spouses"), c("null_roles"), c("non_payers"),
-                                            c("heads"), c("payers"), keep_claimed),
-            "is_head": known(F.col("payer_id") == PAYER)
-            | (known(F.col("payer_id") == CLAIMED_DEPENDENT) & (c("payers") == 0)),
-        })
-        .drop(*counts.keys())
-    )
+    counts = {k: v.over(unit) for k, v in _role_counts().items()}
+    status = unit_status_expr(counts["members"], counts["spouses"], counts["null_roles"],
+                              counts["non_payers"], counts["heads"], counts["payers"], keep_claimed)
+    return roles.withColumns({
+        "unit_status": status,
+        "is_head": known(F.col("payer_id") == PAYER)
+        | (known(F.col("payer_id") == CLAIMED_DEPENDENT) & (counts["payers"] == 0)),
+    })
 
 
 def valid_units(roles: DataFrame, keep_claimed: bool = True) -> DataFrame:
