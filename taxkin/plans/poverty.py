@@ -130,6 +130,16 @@ def replicate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("race_recode", F.col("base_pov").cast("int"), "ci_low", "est", "ci_high")
 
 
+def replicate_interval_reform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reform poverty share per race group with the replicate spread, beside the baseline one."""
+    inputs = SurveyInputs(spark, data_dir)
+    area = inputs.scored.where(in_area(inputs.cfg))
+    totals = estimates.replicate_totals(area, ["race_recode", "reform_pov"], "PWGTP", inputs.cfg.replicates)
+    shares = estimates.replicate_shares(totals, ["race_recode"], ["reform_pov"]).where(F.col("reform_pov") == 1)
+    out = estimates.replicate_interval(shares, ["race_recode", "reform_pov"], inputs.cfg)
+    return out.select("race_recode", F.col("reform_pov").cast("int"), "ci_low", "est", "ci_high")
+
+
 def poverty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net poverty gap in the reporting area under baseline and reform, and its reduction."""
     return estimates.net_poverty_gap(_area(spark, data_dir))

@@ -349,6 +349,11 @@ FROM bins b, st
 LAYOUT_SQL = _with("SELECT extract_id, name, start_pos, end_pos, width, decimals, label FROM layout")
 EXTRACT_SQL = _with("SELECT * FROM extract")
 PERSONS_SQL = _with("SELECT * FROM persons")
+QUARANTINE_SQL = _with("""
+SELECT c.extract_id, c.line,
+  CASE WHEN r.total IS NULL THEN 'no codebook' WHEN length(c.l) <> r.total THEN 'length' ELSE 'non-digit' END AS reason
+FROM clean_lines c LEFT JOIN layout_row r USING (extract_id)
+WHERE length(c.l) > 0 AND (r.total IS NULL OR length(c.l) <> r.total OR NOT regexp_full_match(c.l, '[0-9]+'))""")
 PROVISIONAL_UNITS_SQL = _with(f"SELECT {KEY}, TAXSIZE, dependent_flag, TAXID0 AS TAXID FROM prov2")
 PARENT_LOOKUP_SQL = _with(f"SELECT {KEY}, CAST(mother_subfam AS BIGINT) AS mother_subfam, CAST(father_subfam AS BIGINT) AS father_subfam FROM mother_step")
 REATTACH_SQL = _with(f"SELECT {KEY}, MOM_flag, POP_flag, SUBFAM2 AS SUBFAM, TAXID1 AS TAXID FROM reattached")
@@ -448,6 +453,15 @@ SELECT race_recode, base_pov, quantile_cont(share, 0.025) AS ci_low, avg(share)
   FROM (SELECT race_recode, base_pov, CAST(i AS INTEGER) AS replicate, CAST(sum(PWGTP[i]) AS BIGINT) AS total
         FROM area, range(1, 81) t(i) GROUP BY race_recode, base_pov, i))
 WHERE base_pov = 1 GROUP BY race_recode, base_pov""")
+REPLICATE_INTERVAL_REFORM_SQL = _with("""
+SELECT race_recode, reform_pov, quantile_cont(share, 0.025) AS ci_low, avg(share) AS est,
+  quantile_cont(share, 0.975) AS ci_high FROM (
+  SELECT race_recode, reform_pov, replicate,
+    CASE WHEN sum(total) OVER (PARTITION BY race_recode, replicate) = 0 THEN NULL
+         ELSE total / sum(total) OVER (PARTITION BY race_recode, replicate) END AS share
+  FROM (SELECT race_recode, reform_pov, CAST(i AS INTEGER) AS replicate, CAST(sum(PWGTP[i]) AS BIGINT) AS total
+        FROM area, range(1, 81) t(i) GROUP BY race_recode, reform_pov, i))
+WHERE reform_pov = 1 GROUP BY race_recode, reform_pov""")
 POVERTY_GAP_SQL = _with("""
 SELECT sum(SPM_PovThreshold) - sum(reform_resources) AS Reform_Gap,
   sum(SPM_PovThreshold) - sum(base_resources) AS Base_Gap,
@@ -589,6 +603,7 @@ FROM a FULL OUTER JOIN e ON a.row_no = e.row_no"""
 REFERENCE_SQL: dict[str, str] = {
     "codebook_layout": LAYOUT_SQL,
     "decode_ipums_extract": EXTRACT_SQL,
+    "extract_quarantine": QUARANTINE_SQL,
     "link_survey_files": PERSONS_SQL,
     "serial_key": SERIAL_KEY_SQL,
     "zip_join": ZIP_JOIN_SQL,
@@ -646,6 +661,7 @@ REFERENCE_SQL: dict[str, str] = {
     "replicate_totals": REPLICATE_TOTALS_SQL,
     "replicate_shares": REPLICATE_SHARES_SQL,
     "replicate_interval": REPLICATE_INTERVAL_SQL,
+    "replicate_interval_reform": REPLICATE_INTERVAL_REFORM_SQL,
     "poverty_gap": POVERTY_GAP_SQL,
     "poverty_gap_by_unit": POVERTY_GAP_BY_UNIT_SQL,
     "weighted_resource_change": WEIGHTED_CHANGE_SQL,

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taxkin.operators.scenarios import RESULT_VALUES, normalize_scenario
 
 CHANGES = "changes"
+SNAPSHOTS = "snapshots"
 
 
 def stream_path(path: str) -> str:
@@ -79,16 +80,63 @@ def start_results_upsert(
     return _run(current_results_updates(results), table_dir, checkpoint, available_now, processing_time)
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """(snapshot rows, last batch id they cover), or (None, -1) when there is none."""
+    path = os.path.join(table_dir, SNAPSHOTS)
+    if not _exists(spark, path):
+        return None, -1
+    snaps = spark.read.parquet(path)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _current_changes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Newest stored (scenario, RECID, _r) per key: latest snapshot plus later batches."""
+    changes = spark.read.parquet(os.path.join(table_dir, CHANGES))
+    snapshot, upto = _latest_snapshot(spark, table_dir)
+    rows = changes.where(F.col("batch") > upto).drop("batch")
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    return rows.groupBy("scenario", "RECID").agg(F.max("_r").alias("_r"))
+
+
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current-results table: the newest stored row per (scenario, RECID)."""
-    changes = spark.read.parquet(os.path.join(table_dir, CHANGES))
-    latest = changes.groupBy("scenario", "RECID").agg(F.max("_r").alias("_r"))
+    latest = _current_changes(spark, table_dir)
     return latest.select(
         "scenario", "RECID",
         *[F.col(f"_r.{c}").alias(c) for c in ["run_id", "computed_at", *RESULT_VALUES]],
     )
 
 
+def compact_current_table(spark: SparkSession, table_dir: str) -> int:
+    """Fold the change batches into a snapshot so reads skip them; returns the last batch covered.
+
+    Nothing is deleted: later reads take the newest snapshot and only the batches after it.
+    """
+    changes = spark.read.parquet(os.path.join(table_dir, CHANGES))
+    upto = changes.agg(F.max("batch")).first()[0]
+    if upto is None:
+        return -1
+    snapshot, covered = _latest_snapshot(spark, table_dir)
+    if covered >= upto:
+        return covered
+    rows = changes.where(F.col("batch") <= upto).drop("batch")
+    if snapshot is not None:
+        rows = snapshot.unionByName(rows)
+    current = rows.groupBy("scenario", "RECID").agg(F.max("_r").alias("_r"))
+    current.write.mode("overwrite").parquet(os.path.join(table_dir, SNAPSHOTS, f"upto={int(upto)}"))
+    return int(upto)
+
+
 def hourly_updates(results: DataFrame) -> DataFrame:
     """Streaming count of distinct result rows per (scenario, hour, RECID).
 

@@ -48,10 +48,12 @@ def test_stream_upsert_survives_restart_and_matches_batch(spark, mid_dir):
     for p in paths[:2]:
         shutil.copy(p, incoming)
     run_once()
+    stream.compact_current_table(spark, table)  # a snapshot part-way through
     for p in paths[2:]:
         shutil.copy(p, incoming)
     run_once()
     run_once()  # nothing new: the table must not change
+    stream.compact_current_table(spark, table)
     got = stream.read_current_table(spark, table)
     want = scenarios.current_results(spark.read.parquet(*paths))
     assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
