@@ -38,12 +38,11 @@ def replicate_totals(
     so person rows are never multiplied by n.
     """
     by = list(by)
-    sums = [F.sum(F.col(replicates).getItem(i)).cast("long").alias(f"_t{i + 1}") for i in range(n)]
+    # Written as SQL text: one parse per expression instead of several calls per column.
+    sums = [F.expr(f"CAST(sum(`{replicates}`[{i}]) AS BIGINT)").alias(f"_t{i + 1}") for i in range(n)]
     wide = df.groupBy(*by).agg(*sums)
-    long_rows = F.inline(F.array(*[
-        F.struct(F.lit(i).alias("replicate"), F.col(f"_t{i}").alias("total")) for i in range(1, n + 1)
-    ]))
-    return wide.select(*by, long_rows)
+    structs = ", ".join(f"named_struct('replicate', {i}, 'total', _t{i})" for i in range(1, n + 1))
+    return wide.select(*by, F.expr(f"inline(array({structs}))"))
 
 
 def replicate_shares(totals: DataFrame, within: Sequence[str], others: Sequence[str]) -> DataFrame:

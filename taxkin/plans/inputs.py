@@ -18,7 +18,22 @@ from taxkin.functions.recodes import age_recode, income_band_label, income_band_
 from taxkin.operators import linkage, poverty, records, scenarios, units
 from taxkin.sources import tables
 from taxkin.sources.codebook import codebook_layout
-from taxkin.sources.fixed_width import DecodedExtract, decode_fixed_width
+from taxkin.sources.fixed_width import DecodedExtract, Field, decode_fixed_width, layout_fields
+
+# Parsed codebook layouts by (codebook file, size, modification time).  A layout is
+# metadata that decides the decoded schema; a changed file gets a new key.
+_LAYOUT_CACHE: dict[tuple, dict[int, list[Field]]] = {}
+
+
+def _file_signature(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    total, latest = 0, 0
+    for status in fs.listStatus(hpath):
+        total += status.getLen()
+        latest = max(latest, status.getModificationTime())
+    return (str(fs.makeQualified(hpath).toString()), total, latest)
 
 
 def score_persons(roles: DataFrame, current: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -81,9 +96,16 @@ class SurveyInputs:
     def layout(self) -> DataFrame:
         return codebook_layout(self.codebooks)
 
+    @cached_property
+    def layout_fields(self) -> dict[int, list[Field]]:
+        key = _file_signature(self.spark, tables.table_path(self.data_dir, tables.CODEBOOKS))
+        if key not in _LAYOUT_CACHE:
+            _LAYOUT_CACHE[key] = layout_fields(self.layout)
+        return _LAYOUT_CACHE[key]
+
     @cached_property
     def decoded(self) -> DecodedExtract:
-        return decode_fixed_width(self.lines, self.layout)
+        return decode_fixed_width(self.lines, self.layout, self.layout_fields)
 
     @cached_property
     def extract(self) -> DataFrame:

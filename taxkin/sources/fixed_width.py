@@ -46,11 +46,12 @@ def _fields_by_extract(layout: DataFrame) -> dict[int, list[Field]]:
     return out
 
 
-def _field_value(f: Field):
-    raw = F.substring(F.col("_line"), f.start, f.width).cast("long")
+def _field_sql(f: Field) -> str:
+    """SQL for one field: its digits as a long, scaled by 10^-decimals when it has decimals."""
+    raw = f"CAST(substring(_line, {f.start}, {f.width}) AS BIGINT)"
     if f.decimals > 0:
-        return (raw.cast("double") / F.lit(10.0 ** f.decimals)).alias(f.name)
-    return raw.alias(f.name)
+        raw = f"CAST({raw} AS DOUBLE) / {10.0 ** f.decimals!r}"
+    return f"{raw} AS `{f.name}`"
 
 
 def _tiles_record(flist: list[Field], record_length: int) -> bool:
@@ -71,16 +72,24 @@ def _all_digits(flist: list[Field], record_length: int):
     return F.concat(*[F.substring(F.col("_line"), f.start, f.width) for f in flist]).rlike("^[0-9]+$")
 
 
-def decode_fixed_width(lines: DataFrame, layout: DataFrame) -> DecodedExtract:
+def layout_fields(layout: DataFrame) -> dict[int, list[Field]]:
+    """The layout read to the driver: fields per extract id, in codebook order."""
+    return _fields_by_extract(layout)
+
+
+def decode_fixed_width(
+    lines: DataFrame, layout: DataFrame, fields: dict[int, list[Field]] | None = None
+) -> DecodedExtract:
     """Decode ``lines`` (line, extract_id) with ``layout`` (see ``codebook_layout``).
 
     Trailing spaces and carriage returns are stripped and empty lines skipped.  A line is
     valid when its length equals the sum of the widths and every field is all digits.
     Records hold one row per distinct decoded record, columns in codebook order; the
     quarantine holds extract_id, the unchanged line and a reason ('length', 'non-digit'
-    or 'no codebook').
+    or 'no codebook').  ``fields`` may pass the layout already read (``layout_fields``).
     """
-    fields = _fields_by_extract(layout)
+    if fields is None:
+        fields = _fields_by_extract(layout)
     cleaned = lines.select(
         F.col("extract_id").cast("long").alias("extract_id"),
         F.col("line"),
@@ -100,7 +109,7 @@ def decode_fixed_width(lines: DataFrame, layout: DataFrame) -> DecodedExtract:
             .when(is_this, F.lit(None).cast("string"))
             .otherwise(reasons)
         )
-        part = cleaned.where(is_this & ok_length & ok_digits).select(*[_field_value(f) for f in flist])
+        part = cleaned.where(is_this & ok_length & ok_digits).selectExpr(*[_field_sql(f) for f in flist])
         decoded_parts.append(part)
 
     if decoded_parts:
