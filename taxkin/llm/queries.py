@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from taxkin.llm.byte_pairs import decoded_bytes, encode_documents, packed_ids, r
 from taxkin.llm.licences import scan_licences
 from taxkin.llm.near_duplicates import near_duplicate_components
 from taxkin.llm.piece_counts import count_pieces
+from taxkin.llm.quality import quality_verdicts
+from taxkin.llm.web_archives import capture_index, write_archives
+from taxkin.session import checkpoint_root
 from taxkin.sources.tables import read_table
 
 
@@ -49,3 +53,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy longest-match token count of every document, for budgeting a training mix."""
     return count_pieces(read_table(spark, data_dir, "documents"), rank_file())
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document; cutoffs certified on the labels table."""
+    verdicts = quality_verdicts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, "n_capitals", "n_lines", "failed_rules")
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC archives, read them back and merge their capture index.
+
+    Pages carry no capture time; their ids grow with it and stand for it, as seconds.
+    """
+    path = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(read_table(spark, data_dir, "pages"), F.timestamp_seconds("page_id"), path)
+    return capture_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "url_key", "captured_at", "key_range", "position", "intact",
+    )
