@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.llm.byte_pairs import decoded_bytes, encode_documents, packed_ids, read_rank_file
@@ -13,6 +13,8 @@ from taxkin.llm.licences import scan_licences
 from taxkin.llm.near_duplicates import near_duplicate_components
 from taxkin.llm.piece_counts import count_pieces
 from taxkin.llm.quality import quality_verdicts
+from taxkin.llm.suffix_tree_model import score_documents
+from taxkin.llm.toxicity import score_toxicity
 from taxkin.llm.web_archives import capture_index, write_archives
 from taxkin.session import checkpoint_root
 from taxkin.sources.tables import read_table
@@ -73,3 +75,28 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
         "url_key", "captured_at", "key_range", "position", "intact",
     )
+
+
+def _remainder(divisor: int) -> Column:
+    """crc32 of the document id as text, modulo ``divisor``: a split that never changes."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    scored = score_toxicity(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), _remainder(4) != 2
+    )
+    return scored.select(
+        "doc_id", (_remainder(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "neighbours",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; one seventh of them is held out from training."""
+    held_out = _remainder(7) == 2
+    scored = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
