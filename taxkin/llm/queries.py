@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.llm.byte_pairs import decoded_bytes, encode_documents, packed_ids, read_rank_file
+from taxkin.llm.decontamination import find_benchmark_passages
 from taxkin.llm.licences import scan_licences
 from taxkin.llm.near_duplicates import near_duplicate_components
 from taxkin.llm.piece_counts import count_pieces
@@ -100,3 +101,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that stand in documents, with their places."""
+    return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
