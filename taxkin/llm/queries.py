@@ -14,6 +14,7 @@ from taxkin.llm.licences import scan_licences
 from taxkin.llm.near_duplicates import near_duplicate_components
 from taxkin.llm.piece_counts import count_pieces
 from taxkin.llm.quality import quality_verdicts
+from taxkin.llm.repeated_passages import remove_repeated_passages
 from taxkin.llm.suffix_tree_model import score_documents
 from taxkin.llm.toxicity import score_toxicity
 from taxkin.llm.web_archives import capture_index, write_archives
@@ -106,3 +107,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that stand in documents, with their places."""
     return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without any 200-byte string that occurs twice."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), keep_first=False)
+    return cut.select(
+        "doc_id", "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_text")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_text", 256).alias("kept_sha256"), "removed",
+    )
