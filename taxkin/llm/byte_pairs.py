@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from taxkin.llm.words import ids_and_texts
+
 # The split pattern that the byte-level rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -115,7 +117,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 yield pa.record_batch([part.column("doc_id"), tokens], names=["doc_id", "token_ids"])
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(run, "doc_id long, token_ids array<int>")
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxkin.llm.words import LETTER_OR_DIGIT, Words, shingle_hashes, split_words, text_slices
+from taxkin.llm.words import LETTER_OR_DIGIT, Words, ids_and_texts, shingle_hashes, split_words, text_slices
 
 SHINGLE_WORDS = 5
 BLOCKS = 4
@@ -168,7 +168,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
     null texts and ids.  Items with equal texts are all reported.  Rows that repeat a document
     repeat its matches.  Without items or documents the result is empty.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
     ).distinct()

@@ -17,9 +17,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from taxkin.llm.words import LETTER_OR_DIGIT, Texts, split_words, text_slices
+from taxkin.llm.words import LETTER_OR_DIGIT, Texts, ids_and_texts, split_words, text_slices
 
 PHRASES = {
     "cc by": "cc-by",
@@ -168,7 +167,7 @@ def scan_licences(
             ids = batch.column("doc_id").to_pylist()
             yield pa.RecordBatch.from_pylist([{"doc_id": i, **row} for i, row in zip(ids, rows)], schema=_SCHEMA)
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(
         run,
         "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxkin.llm.components import connected_components
-from taxkin.llm.words import mix, shingle_hashes, split_words, text_slices
+from taxkin.llm.words import ids_and_texts, mix, shingle_hashes, split_words, text_slices
 from taxkin.session import checkpoint_root
 
 BANDS = 16
@@ -184,7 +184,7 @@ def near_duplicate_components(
     returned unlinked.  An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = ids_and_texts(docs)
     signed = docs.mapInArrow(
         _signatures(shingle_words),
         "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>",

@@ -16,9 +16,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from taxkin.llm.words import split_words, text_slices
+from taxkin.llm.words import ids_and_texts, split_words, text_slices
 
 FEW_WORDS = 16
 
@@ -149,5 +148,5 @@ def count_pieces(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 [batch.column("doc_id"), pa.array(n_words), pa.array(n_tokens)], names=["doc_id", "n_words", "n_tokens"]
             )
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     return docs.mapInArrow(run, "doc_id long, n_words long, n_tokens long")

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxkin.llm.words import Texts, prefix_hashes, span_hashes, text_slices
+from taxkin.llm.words import Texts, ids_and_texts, prefix_hashes, rolling_hashes, span_hashes, text_slices
 from taxkin.session import checkpoint_root
 
 LENGTH = 200
@@ -44,9 +44,9 @@ def anchored_ranges(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
     if n <= 0:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(5))
     prefix = prefix_hashes(data)
-    grams = np.arange(len(data) - GRAM + 1)
+    grams = np.arange(len(data) - GRAM + 1, dtype=np.uint64)
     # The upper half of a gram's hash decides, then the earlier position.
-    best = (span_hashes(prefix, grams, grams + GRAM) & np.uint64(0xFFFFFFFF00000000)) | grams.astype(np.uint64)
+    best = (rolling_hashes(prefix, GRAM) & np.uint64(0xFFFFFFFF00000000)) | grams
     reach, wanted = 1, length - GRAM + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
@@ -70,8 +70,9 @@ def anchored_ranges(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
 def window_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffix array of data[s:s+length] for ``starts``, and ranks in which equal windows agree.
 
-    Suffixes are ranked by 8 bytes, then by twice as many each round, as ranks of neighbours
-    are joined.  Equal windows keep the order of ``starts``.
+    Suffixes are ranked by 8 bytes, then by three times as many each round, as the ranks of
+    three neighbours are joined (two, if the ranks are too large for one number).  Equal
+    windows keep the order of ``starts``.
     """
     padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
     rank = np.zeros(len(data) + length, dtype=np.uint64)
@@ -79,9 +80,13 @@ def window_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
         rank = (rank << np.uint64(8)) | padded[k : k + len(rank)]
     rank, depth = np.unique(rank, return_inverse=True)[1].astype(np.uint64), 8
     while depth < length:
-        step = min(depth, length - depth)
-        rank = (rank[: len(rank) - step] << np.uint64(32)) | rank[step:]
-        rank, depth = np.unique(rank, return_inverse=True)[1].astype(np.uint64), depth + step
+        parts, bits = (3, np.uint64(21)) if len(rank) < 1 << 21 else (2, np.uint64(32))
+        reach = min(parts * depth, length)
+        joined = np.zeros(len(rank) - reach + depth, dtype=np.uint64)
+        for k in range(parts):
+            shift = min(k * depth, reach - depth)
+            joined = (joined << bits) | rank[shift : shift + len(joined)]
+        rank, depth = np.unique(joined, return_inverse=True)[1].astype(np.uint64), reach
     return np.argsort(rank[starts], kind="stable"), rank
 
 
@@ -235,10 +240,12 @@ def remove_repeated_passages(
     its text counts as one more copy.  An empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ranges = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-        _ranges(length), f"{_PLACE}, gram long, span long"
-    )
+    docs = ids_and_texts(docs)
+    known, unknown = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    ranges = known.mapInArrow(_ranges(length), f"{_PLACE}, gram long, span long")
+    # Most grams stand in one place only; nothing there can repeat.
+    repeated_grams = ranges.groupBy("gram").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    ranges = ranges.join(repeated_grams, "gram", "left_semi").checkpoint()
     # Position in one number, so that copies are counted and their first is found by hashing.
     place = F.expr("cast(doc_id as decimal(19,0)) * 1099511627776BD + (at * 256 + n)").cast("decimal(38,0)")
     spans = ranges.groupBy("gram", "span").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
@@ -259,9 +266,10 @@ def remove_repeated_passages(
             ).alias("r"),
         ).groupBy("doc_id").agg(F.collect_list("r").alias("ranges"))
     )
-    texts = docs.join(by_document, "doc_id").mapInArrow(
+    # This join and the last one read the same shuffled texts.
+    texts = known.join(by_document, "doc_id").mapInArrow(
         _open_texts(length), "gram long, doc_id long, at long, n int, bytes binary"
-    ).checkpoint()
+    )
     edges = (
         texts.where("bytes IS NOT NULL").repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
         .mapInArrow(_suffix_arrays(length, keep_first), _PLACE)
@@ -277,7 +285,8 @@ def remove_repeated_passages(
         copies.select(places).union(edges).union(crowded.select(places))
         .groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("ranges"))
     )
-    return docs.join(removed, "doc_id", "left").mapInArrow(
+    nothing = F.lit(None).cast("array<struct<at: long, n: int>>").alias("ranges")
+    return known.join(removed, "doc_id", "left").union(unknown.select("doc_id", "text", nothing)).mapInArrow(
         _cut(length, whole_characters),
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept_text binary",
     )

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxkin.llm.words import Texts, mix, split_words, text_slices
+from taxkin.llm.words import Texts, ids_and_texts, mix, split_words, text_slices
 from taxkin.session import checkpoint_root
 
 DEPTH = 2
@@ -233,7 +233,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     training = docs.where(training).select(F.col("text").cast("string").alias("text"))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     counts = count_words(training).checkpoint()
     tree = learn_tree(training, counts)
     shared = docs.sparkSession.sparkContext.broadcast(tree)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxkin.llm.words import LETTER_OR_DIGIT, split_words, text_slices
+from taxkin.llm.words import LETTER_OR_DIGIT, ids_and_texts, split_words, text_slices
 
 EXAMPLES = 20_000
 NEIGHBOURS = 25
@@ -180,7 +180,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFr
     word, get the toxic share of such examples.  Without any labels every score is 0.5.
     Columns other than doc_id and text are ignored; repeated rows and null ids are kept.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = ids_and_texts(docs)
     shared = docs.sparkSession.sparkContext.broadcast(learn_examples(docs, labels, usable))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
@@ -30,6 +32,13 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(2018).integers(1, 1 << 63, 256).astype(np.uint64)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """doc_id (long) and text (string) of ``docs``, without a projection where they are so already."""
+    kinds = {"doc_id": "bigint", "text": "string"}
+    have = dict(docs.select(*kinds).dtypes)
+    return docs.select(*[c if have[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the splitmix64 finaliser)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -67,6 +76,12 @@ def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((prefix[end] - prefix[start]) * down[start] + length)
 
 
+def rolling_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` bytes; its upper half is good enough to choose by."""
+    _, down = _Powers.to(len(prefix))
+    return (prefix[size:] - prefix[:-size]) * down[: len(prefix) - size] * np.uint64(0x94D049BB133111EB)
+
+
 @dataclass
 class Texts:
     """A slice of texts: ``data`` holds their bytes, text i is data[bounds[i]:bounds[i+1]]."""
