@@ -215,20 +215,21 @@ def weighted_quantiles(
 ) -> DataFrame:
     """Weighted quantiles per measure: the smallest value whose cumulative weight share reaches p.
 
-    Exact and distributed: rows are range-partitioned by (measure, value), each
-    partition's weight total is prefix-summed over the small per-partition table (one row
-    per partition, so the broadcast is bounded), and cumulative weights are computed
-    inside partitions.  Equal values share a partition.  Output: measure, quantile, value.
+    Exact and distributed: weights are summed per value first, so a frequent value is one
+    row; the values are range-partitioned by (measure, value) and each partition's weight is
+    prefix-summed over the small per-partition table (one row per partition, so the broadcast
+    is bounded).  Every measure gets one row for each p.  Output: measure, quantile, value.
     """
     n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(values.sparkSession)
     # Written once so that partition totals and cumulative sums see the same partitions.
     ranged = (
-        values.repartitionByRange(n, measure, value)
+        values.groupBy(measure, value).agg(F.sum(weight).alias("_w"))
+        .repartitionByRange(n, measure, value)
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    part_totals = ranged.groupBy(measure, "_pid").agg(F.sum(weight).alias("_pw"))
+    part_totals = ranged.groupBy(measure, "_pid").agg(F.sum("_w").alias("_pw"))
     prior = Window.partitionBy(measure).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         measure, "_pid",
@@ -238,12 +239,16 @@ def weighted_quantiles(
     inside = Window.partitionBy(measure, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = (
         ranged.join(F.broadcast(offsets), [measure, "_pid"])
-        .withColumn("_cum", F.col("_off") + F.sum(weight).over(inside))
-        .withColumn("_prev", F.col("_cum") - F.col(weight))
+        .withColumn("_cum", F.col("_off") + F.sum("_w").over(inside))
     )
-    ps = F.array(*[F.lit(float(p)) for p in probs])
-    hit = F.filter(ps, lambda p: (F.col("_prev") < p * F.col("_total")) & (p * F.col("_total") <= F.col("_cum")))
-    return cum.select(measure, F.explode(hit).alias("quantile"), F.col(value).alias("value"))
+    reached = [
+        F.struct(
+            F.lit(float(p)).alias("quantile"),
+            F.coalesce(F.min(F.when(F.col("_cum") >= float(p) * F.col("_total"), F.col(value))), F.max(value)).alias("value"),
+        )
+        for p in probs
+    ]
+    return cum.groupBy(measure).agg(F.array(*reached).alias("_q")).select(measure, F.inline("_q"))
 
 
 def units_with_children(roles: DataFrame) -> DataFrame:

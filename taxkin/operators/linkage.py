@@ -62,8 +62,9 @@ def link_persons(
 ) -> DataFrame:
     """One row per person of the state's housing units found in all three files.
 
-    ``extract`` is the decoded extract (repeated records allowed).  A key holding two different
-    rows in any source fails the job.  Columns come unchanged from their source; the 80
+    ``extract`` is the decoded extract (repeated records allowed).  Each file is cut down to
+    housing units before anything is moved.  A housing-unit key that holds two different rows
+    fails the job; rows of group quarters are never compared.  Columns come unchanged from their source; the 80
     replicate weights become the array ``PWGTP``.
     """
     acs_rows = state_housing_acs(acs, cfg, keep=[*ACS_PERSON_COLUMNS, *replicate_columns(cfg)])
@@ -74,7 +75,9 @@ def link_persons(
         *ACS_PERSON_COLUMNS,
         F.array(*[F.col(c) for c in replicate_columns(cfg)]).alias("PWGTP"),
     )
-    ext = unique_by_key(extract, ["CBSERIAL", "PERNUM"], "decoded extract")
+    # Serials of group quarters have a 1 before the seven digits of the serial number.
+    in_housing_unit = F.col("CBSERIAL") % F.lit(1_000_000_000) < F.lit(10_000_000)
+    ext = unique_by_key(extract.where(in_housing_unit), ["CBSERIAL", "PERNUM"], "decoded extract")
     ext_side = ext.select(
         F.col("CBSERIAL").alias("_cb"),
         F.col("PERNUM").alias("_pn"),
@@ -82,7 +85,7 @@ def link_persons(
         F.col("PERNUM"),
         *EXTRACT_PERSON_COLUMNS,
     )
-    spm_rows = unique_by_key(spm, ["serialno", "sporder"], "spm_persons", keep=SPM_PERSON_COLUMNS)
+    spm_rows = unique_by_key(spm.where(housing_unit("serialno")), ["serialno", "sporder"], "spm_persons", keep=SPM_PERSON_COLUMNS)
     spm_side = spm_rows.select(
         census_serial_number(F.col("serialno")).alias("_cb"),
         F.col("sporder").cast("long").alias("_pn"),
@@ -130,7 +133,7 @@ def zip_join(acs: DataFrame, extract: DataFrame, cfg: SurveyConfig = DEFAULT_CON
     ext_order = [F.col("CBSERIAL") % F.lit(10_000_000), F.col("PERNUM")] + [
         F.col(c) for c in ext_rows.columns if c not in ("PERNUM",)
     ]
-    e = dense_row_numbers(ext_rows, ext_order, name="row_no").select("row_no", "CBSERIAL", "PERNUM")
+    e = dense_row_numbers(ext_rows, ext_order, name="row_no", keep=["CBSERIAL", "PERNUM"])
     paired = a.join(e, "row_no", "full_outer")
     agree = (
         F.col("SERIALNO").isNotNull()

@@ -25,8 +25,12 @@ def dense_row_numbers(
     order: Sequence[Column | str],
     name: str = "row_no",
     num_partitions: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Add ``name`` = 1..N in ascending ``order`` (which must be a total order)."""
+    """Add ``name`` = 1..N in ascending ``order`` (which must be a total order).
+
+    Only the columns in ``keep`` (default: all) are written and returned beside it.
+    """
     spark = df.sparkSession
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -37,6 +41,7 @@ def dense_row_numbers(
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .select(*(df.columns if keep is None else keep), "_pid", "_mid")
         .checkpoint(eager=True)
     )
     # One row per partition: at most num_partitions rows, so the broadcast is bounded.

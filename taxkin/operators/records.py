@@ -7,6 +7,8 @@ household partitioning the unit rules left behind (no exchange).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,10 +133,10 @@ def zero_filled(df: DataFrame) -> DataFrame:
     return df.na.fill(0)
 
 
-def numbered_records(records: DataFrame) -> DataFrame:
-    """Zero-filled records with RECID = rank of TAXID, in export column order."""
-    filled = zero_filled(records.select(*[c for c in EXPORT_COLUMNS if c != "RECID"]))
-    return dense_row_numbers(filled, ["TAXID"], name="RECID").select(*EXPORT_COLUMNS)
+def numbered_records(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS) -> DataFrame:
+    """Zero-filled records with RECID = rank of TAXID; ``columns`` in export column order."""
+    filled = zero_filled(records.select(*[c for c in columns if c != "RECID"]))
+    return dense_row_numbers(filled, ["TAXID"], name="RECID").select(*columns)
 
 
 def record_ids(units: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
-from taxkin.operators import estimates, records, units
+from taxkin.operators import diagnostics, estimates, linkage, records, units
 from taxkin.plans.inputs import SurveyInputs
 from taxkin.session import checkpoint_root
 from taxkin.sources.sinks import write_table
@@ -50,13 +50,17 @@ def _materialize(spark: SparkSession, df: DataFrame, outputs: JobOutputs, name:
 
 def build_tax_units(
     spark: SparkSession, data_dir: str, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG,
-    export_format: str = "csv",
+    export_format: str = "csv", strict: bool = False,
 ) -> JobOutputs:
     """Decode and link the surveys, form tax units and write the calculator input.
 
     Writes: the decoded extract and its quarantine, the person table, the role table,
     raw unit records (nulls kept), zero-filled records, numbered records (RECID and
     TAXID) and the person file with final roles, payers first.
+
+    Three checks are written as tables: source_coverage (persons by the files that hold
+    them), role_violations and unit_violations.  With ``strict``, any violation stops the job
+    before unit records are written.
     """
     outputs = JobOutputs(out_dir)
     inputs = SurveyInputs(spark, data_dir, cfg)
@@ -67,7 +71,12 @@ def build_tax_units(
     persons = _materialize(spark, inputs.persons, outputs, "persons")
     inputs.use("persons", persons)
     roles = _materialize(spark, inputs.roles, outputs, "roles")
-    units.check_roles(roles, strict=False)
+    coverage = linkage.source_coverage(inputs.acs, extract, inputs.spm, cfg)
+    _materialize(spark, coverage, outputs, "source_coverage")
+    _materialize(spark, units.check_roles(roles, strict), outputs, "role_violations")
+    broken = _materialize(spark, diagnostics.unit_invariants(persons, roles), outputs, "unit_violations")
+    if strict and not broken.isEmpty():
+        raise ValueError(f"tax units break their invariants; see {outputs.paths['unit_violations']}")
     recs = _materialize(spark, records.unit_records(roles, cfg), outputs, "unit_records")
     raw = recs.select(*[c for c in records.EXPORT_COLUMNS if c != "RECID"])
     _materialize(spark, raw, outputs, "tax_units_raw", fmt=export_format)
@@ -80,9 +89,10 @@ def build_tax_units(
 
 def run_simulation(
     spark: SparkSession, data_dir: str, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG,
+    strict: bool = False,
 ) -> JobOutputs:
     """The whole job: tax units and calculator input, current results, scored persons, reports."""
-    outputs = build_tax_units(spark, data_dir, out_dir, cfg)
+    outputs = build_tax_units(spark, data_dir, out_dir, cfg, strict=strict)
     inputs = SurveyInputs(spark, data_dir, cfg)
     inputs.use("roles", spark.read.parquet(outputs.paths["roles"]))
     inputs.use("unit_records", spark.read.parquet(outputs.paths["unit_records"]))

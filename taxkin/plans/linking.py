@@ -40,9 +40,14 @@ def serial_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positional pairing of the state's census rows and extract records."""
+    """Positional pairing of the state's census rows and extract records.
+
+    Different row counts are logged as a warning, since pairs then drift apart.
+    """
     inputs = SurveyInputs(spark, data_dir)
-    return linkage.zip_join(inputs.acs, inputs.extract, inputs.cfg)
+    zipped = linkage.zip_join(inputs.acs, inputs.extract, inputs.cfg)
+    linkage.zip_row_counts(zipped)
+    return zipped
 
 
 def source_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ def dense_record_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tax_unit_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key columns of the numbered calculator file: RECID, TAXID, FLPDYR, MARS, XTOT, AGI, s006."""
-    numbered = records.numbered_records(_records(spark, data_dir))
-    return numbered.select("RECID", "TAXID", "FLPDYR", "MARS", "XTOT", "AGI", "s006")
+    columns = ["RECID", "TAXID", "FLPDYR", "MARS", "XTOT", "AGI", "s006"]
+    return records.numbered_records(_records(spark, data_dir), columns)
 
 
 def tax_units_by_filing_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ unchanged with a reason instead of being dropped or partly decoded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A codebook describes at most a few thousand variables; anything larger is not a layout.
-MAX_LAYOUT_ROWS = 100_000
+_ALL_DIGITS = r"\A[0-9]+\z"  # "$" would also match before a final line feed
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,7 @@ class DecodedExtract:
 
 
 def _fields_by_extract(layout: DataFrame) -> dict[int, list[Field]]:
-    rows = layout.limit(MAX_LAYOUT_ROWS + 1).collect()
-    if len(rows) > MAX_LAYOUT_ROWS:
-        raise ValueError("codebook layout is larger than any codebook; expected a codebook, not data")
-    rows = sorted(rows, key=lambda r: (r["extract_id"], r["var_order"]))
+    rows = sorted(layout.collect(), key=lambda r: (r["extract_id"], r["var_order"]))
     out: dict[int, list[Field]] = {}
     for r in rows:
         out.setdefault(r["extract_id"], []).append(
@@ -54,7 +51,7 @@ def _field_sql(f: Field) -> str:
     return f"{raw} AS `{f.name}`"
 
 
-def _tiles_record(flist: list[Field], record_length: int) -> bool:
+def _tiles_record(flist: Sequence[Field], record_length: int) -> bool:
     """The fields cover positions 1..record_length exactly once."""
     covered = sorted((f.start, f.start + f.width - 1) for f in flist)
     pos = 1
@@ -65,11 +62,11 @@ def _tiles_record(flist: list[Field], record_length: int) -> bool:
     return pos == record_length + 1
 
 
-def _all_digits(flist: list[Field], record_length: int):
+def _all_digits(flist: Sequence[Field], record_length: int):
     """Every field is all digits: one check of the whole line when the fields tile it."""
     if _tiles_record(flist, record_length):
-        return F.col("_line").rlike("^[0-9]+$")
-    return F.concat(*[F.substring(F.col("_line"), f.start, f.width) for f in flist]).rlike("^[0-9]+$")
+        return F.col("_line").rlike(_ALL_DIGITS)
+    return F.concat(*[F.substring(F.col("_line"), f.start, f.width) for f in flist]).rlike(_ALL_DIGITS)
 
 
 def layout_fields(layout: DataFrame) -> dict[int, list[Field]]:
@@ -87,6 +84,7 @@ def decode_fixed_width(
     Records hold one row per distinct decoded record, columns in codebook order; the
     quarantine holds extract_id, the unchanged line and a reason ('length', 'non-digit'
     or 'no codebook').  ``fields`` may pass the layout already read (``layout_fields``).
+    Extracts that share a layout are decoded together, in one pass over the lines.
     """
     if fields is None:
         fields = _fields_by_extract(layout)
@@ -98,11 +96,14 @@ def decode_fixed_width(
 
     decoded_parts = []
     reasons = F.lit("no codebook")
+    by_layout: dict[tuple[Field, ...], list[int]] = {}
     for extract_id, flist in fields.items():
+        by_layout.setdefault(tuple(flist), []).append(extract_id)
+    for flist, extract_ids in by_layout.items():
         record_length = sum(f.width for f in flist)
         ok_length = F.length("_line") == record_length
         ok_digits = _all_digits(flist, record_length)
-        is_this = F.col("extract_id") == extract_id
+        is_this = F.col("extract_id").isin(extract_ids)
         reasons = (
             F.when(is_this & ~ok_length, F.lit("length"))
             .when(is_this & ~ok_digits, F.lit("non-digit"))
