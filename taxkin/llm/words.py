@@ -1,7 +1,7 @@
 """Words of many texts at once: numpy over the UTF-8 buffer of an Arrow string column.
 
-A batch is worked through in slices of a few megabytes of text (at least one text), so
-memory follows the slice, not the batch.  A word is a run of bytes of a given class;
+A batch is worked through in slices of about 128 KB of text (at least one text), so memory
+follows the slice, not the batch, and a slice's arrays fit the processor's cache.  A word is a run of bytes of a given class;
 words never cross texts.  Letters A-Z can be lower-cased; other letters stay as they are.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 17
 
 _BLANKS = [0x20, *range(0x09, 0x0E)]
 NOT_BLANK = np.ones(256, dtype=bool)
