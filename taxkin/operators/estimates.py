@@ -209,16 +209,14 @@ def winners_losers(
     )
 
 
-def weighted_quantiles(
-    values: DataFrame, probs: Sequence[float], measure: str = "measure",
-    value: str = "value", weight: str = "weight",
+def cumulative_weights(
+    values: DataFrame, measure: str = "measure", value: str = "value", weight: str = "weight"
 ) -> DataFrame:
-    """Weighted quantiles per measure: the smallest value whose cumulative weight share reaches p.
+    """Each distinct value's weight ``_w``, the weight up to and with it ``_cum``, and ``_total``.
 
-    Exact and distributed: weights are summed per value first, so a frequent value is one
-    row; the values are range-partitioned by (measure, value) and each partition's weight is
-    prefix-summed over the small per-partition table (one row per partition, so the broadcast
-    is bounded).  Every measure gets one row for each p.  Output: measure, quantile, value.
+    Weights are summed per value first, so a frequent value is one row; the values are
+    range-partitioned by (measure, value) and each partition's weight is prefix-summed over the
+    small per-partition table (one row per partition, so the broadcast is bounded).
     """
     n = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(values.sparkSession)
@@ -237,10 +235,22 @@ def weighted_quantiles(
         F.sum("_pw").over(Window.partitionBy(measure)).alias("_total"),
     )
     inside = Window.partitionBy(measure, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (
+    return (
         ranged.join(F.broadcast(offsets), [measure, "_pid"])
         .withColumn("_cum", F.col("_off") + F.sum("_w").over(inside))
     )
+
+
+def weighted_quantiles(
+    values: DataFrame, probs: Sequence[float], measure: str = "measure",
+    value: str = "value", weight: str = "weight",
+) -> DataFrame:
+    """Weighted quantiles per measure: the smallest value whose cumulative weight share reaches p.
+
+    Exact and distributed (see ``cumulative_weights``).  Every measure gets one row for each p.
+    Output: measure, quantile, value.
+    """
+    cum = cumulative_weights(values, measure, value, weight)
     reached = [
         F.struct(
             F.lit(float(p)).alias("quantile"),

@@ -600,7 +600,76 @@ SELECT coalesce(a.row_no, e.row_no) AS row_no, a.SERIALNO, a.SPORDER, e.CBSERIAL
            AND e.CBSERIAL % 10000000 = TRY_CAST(right(a.SERIALNO, 7) AS BIGINT) AND e.PERNUM = a.SPORDER, false) AS keys_agree
 FROM a FULL OUTER JOIN e ON a.row_no = e.row_no"""
 
+# Every scenario's pooled tax per poverty unit, and each person's resources under it.
+SCENARIO_CTES = """,
+pooled AS (
+  SELECT p.SPM_ID, n.scenario, coalesce(sum(c.combined), 0) AS tax, bool_or(c.combined IS NULL) AS missing
+  FROM (SELECT DISTINCT SPM_ID, TAXID, status FROM members) p
+  CROSS JOIN (SELECT DISTINCT scenario FROM current) n
+  LEFT JOIN current c ON c.RECID = p.TAXID AND c.scenario = n.scenario AND p.status = 'kept'
+  GROUP BY p.SPM_ID, n.scenario
+),
+outcomes AS (
+  SELECT s.wt, s.age, s.puma, s.SPM_PovThreshold, s.base_pov = 1 AS base_poor, t.scenario, t.missing,
+    s.base_resources + s.base_hh_tax - t.tax AS resources,
+    s.base_resources + s.base_hh_tax - t.tax < s.SPM_PovThreshold AS poor
+  FROM scored s JOIN pooled t USING (SPM_ID)
+),
+changes AS (
+  SELECT r.scenario, k.TAXID, k.AGI, k.s006, r.combined - b.combined AS change
+  FROM current r JOIN current b ON b.RECID = r.RECID AND b.scenario = 'baseline'
+  JOIN unit_records k ON k.TAXID = r.RECID
+)
+"""
+COMPARE_REFORMS_SQL = _with(SCENARIO_CTES + """
+SELECT scenario, coalesce(sum(wt) FILTER (WHERE poor), 0) / nullif(sum(wt), 0) AS poverty_rate,
+  coalesce(sum(wt) FILTER (WHERE poor AND age < 18), 0) / nullif(sum(wt) FILTER (WHERE age < 18), 0) AS child_poverty_rate,
+  coalesce(sum(wt) FILTER (WHERE base_poor AND NOT poor), 0) AS lifted,
+  coalesce(sum(wt) FILTER (WHERE NOT base_poor AND poor), 0) AS pushed,
+  coalesce(sum(wt) FILTER (WHERE missing), 0) AS missing,
+  coalesce((SELECT sum(s006 * change) FROM changes c WHERE c.scenario = o.scenario), 0) AS tax_change
+FROM outcomes o GROUP BY scenario""")
+POVERTY_GAP_WEIGHTED_SQL = _with(SCENARIO_CTES + f"""
+SELECT scenario, coalesce(sum(wt) FILTER (WHERE poor AND {AREA}), 0) AS poor_weighted,
+  coalesce(sum(wt * (SPM_PovThreshold - resources)) FILTER (WHERE poor AND {AREA}), 0) AS weighted_gap
+FROM outcomes GROUP BY scenario""")
+TAX_CHANGE_BY_INCOME_SQL = _with(SCENARIO_CTES + """,
+fifths AS (
+  SELECT TAXID, CAST(CASE WHEN sum(s006) OVER () = 0 THEN 1 ELSE least(5, 1 + floor(5 * coalesce(sum(s006) OVER (
+    ORDER BY AGI RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP), 0) / sum(s006) OVER ())) END AS INTEGER) AS fifth
+  FROM unit_records
+)
+SELECT scenario, fifth, count(*) AS units, sum(s006) AS weighted_units, sum(s006 * change) AS weighted_change,
+  sum(s006 * change) / nullif(sum(s006), 0) AS mean_change
+FROM changes JOIN fifths USING (TAXID) WHERE scenario <> 'baseline' GROUP BY scenario, fifth""")
+UNIT_RECORDS_BY_AREA_SQL = _with("""
+SELECT h.puma, count(*) AS units, sum(s006) AS weighted_units, sum(s006 * AGI) / nullif(sum(s006), 0) AS mean_agi
+FROM unit_records k JOIN (SELECT TAXID, arg_min(puma, PERNUM) AS puma FROM heads GROUP BY TAXID) h USING (TAXID)
+GROUP BY h.puma""")
+_REPLICATE_WEIGHTS = ", ".join(f"PWGTP{i}" for i in range(1, 81))
+REFORM_EFFECT_ERROR_SQL = _with(f""",
+weights AS (
+  SELECT DISTINCT SERIALNO, SPORDER, unnest([PWGTP, {_REPLICATE_WEIGHTS}]) AS w, unnest(range(81)) AS i FROM acs_persons
+),
+people AS (
+  SELECT race_recode AS grp, false AS is_all, SERIALNO, PERNUM, reform_pov - base_pov AS d FROM area
+  UNION ALL SELECT 'All', true, SERIALNO, PERNUM, reform_pov - base_pov FROM area
+),
+effects AS (
+  SELECT grp, is_all, i, count(*) AS persons, sum(w * d) / nullif(sum(w), 0) AS effect
+  FROM people p JOIN weights s ON s.SERIALNO = p.SERIALNO AND s.SPORDER = p.PERNUM GROUP BY grp, is_all, i
+)
+SELECT f.grp AS race_recode, f.persons, f.effect AS change,
+  CASE WHEN count(r.effect) = 80 THEN sqrt(4.0 / 80 * sum((r.effect - f.effect) ** 2)) END AS std_error
+FROM effects f JOIN effects r ON r.grp IS NOT DISTINCT FROM f.grp AND r.is_all = f.is_all AND r.i > 0
+WHERE f.i = 0 GROUP BY f.grp, f.is_all, f.persons, f.effect""")
+
 REFERENCE_SQL: dict[str, str] = {
+    "compare_reforms": COMPARE_REFORMS_SQL,
+    "poverty_gap_weighted": POVERTY_GAP_WEIGHTED_SQL,
+    "tax_change_by_income": TAX_CHANGE_BY_INCOME_SQL,
+    "unit_records_by_area": UNIT_RECORDS_BY_AREA_SQL,
+    "reform_effect_error": REFORM_EFFECT_ERROR_SQL,
     "codebook_layout": LAYOUT_SQL,
     "decode_ipums_extract": EXTRACT_SQL,
     "extract_quarantine": QUARANTINE_SQL,
