@@ -116,20 +116,37 @@ class Benchmark:
         shingles = [{s: 1 / holders[s] for s in own} for own in shingles]
         return cls(kept, shingles, lengths, {size: SizeIndex.build(e) for size, e in entries.items()})
 
-    def similarity(self, item: int, there: list[int]) -> tuple[float, int, int]:
-        """Weighted Jaccard similarity of an item and the part of a text between shared shingles.
+    def similarity(self, item: int, there: list[int], least: float) -> tuple[float, int, int]:
+        """Weighted Jaccard similarity of an item and the part of a text that is most like it.
 
         ``there`` are the shingles of the text around a candidate.  Shingles weigh less the more
-        items hold them; those of no item weigh 1.  Also returns where that part starts and ends.
+        items hold them; those the item lacks weigh 1.  Also returns where that part starts and
+        ends.  Parts below ``least`` needn't be found.
         """
         own = self.shingles[item]
-        shared = [k for k, s in enumerate(there) if s in own]
-        if not shared:
+        whole = sum(own.values())
+        if sum(own[s] for s in own.keys() & there) < least * whole * (1 - 1e-9):
             return 0.0, 0, 0
-        part = set(there[shared[0] : shared[-1] + 1])
-        common = sum(own[s] for s in part if s in own)
-        either = sum(own.values()) + sum(1.0 for s in part if s not in own)
-        return common / either, shared[0], shared[-1] + SHINGLE_WORDS
+        # One more shared shingle never lowers the similarity, so the best part is bounded by others.
+        shared = [False, *(s in own for s in there), False]
+        best = (0.0, 0, 0)
+        for start in range(len(there)):
+            if shared[start] or not shared[start + 1]:
+                continue
+            met, common, either = set(), 0.0, whole
+            for k in range(start, len(there)):
+                s = there[k]
+                if s not in met:
+                    met.add(s)
+                    if shared[k + 1]:
+                        common += own[s]
+                    else:
+                        either += 1.0
+                        if whole < max(least, best[0]) * either * (1 - 1e-9):
+                            break
+                if shared[k + 1] and not shared[k + 2]:
+                    best = max(best, (common / either, -start, k + SHINGLE_WORDS))
+        return best[0], -best[1], best[2]
 
     def matches(self, words: Words, min_similarity: float) -> Iterator[tuple[int, int, float, int, int]]:
         """(text, item id, similarity, first word, number of words) for every text and item."""
@@ -143,12 +160,15 @@ class Benchmark:
             inside = text_of[at] == text_of[at + size - 1]
             for p, e in zip(at[inside].tolist(), entry[inside].tolist()):
                 item, text = int(index.item[e]), int(text_of[p])
-                lo = max(p - int(index.offset[e]), int(words.offsets[text]))
-                if (lo, item) in seen:
+                if (p, item) in seen:
                     continue
-                seen.add((lo, item))
-                hi = min(lo + self.lengths[item], int(words.offsets[text + 1]))
-                score, start, end = self.similarity(item, shingles[lo : hi - SHINGLE_WORDS + 1].tolist())
+                seen.add((p, item))
+                # A copy holds the window; words added to it make it longer than the item.
+                longest = int(min(self.lengths[item] / max(min_similarity, 1e-9), len(words.hashes)))
+                lo = max(p + size - longest, int(words.offsets[text]))
+                hi = min(p + longest, int(words.offsets[text + 1]))
+                near = shingles[lo : hi - SHINGLE_WORDS + 1].tolist()
+                score, start, end = self.similarity(item, near, min_similarity)
                 if score >= min_similarity:
                     first = lo + start - int(words.offsets[text])
                     best[text, item] = max(best.get((text, item), (0.0, 0, 0)), (score, -first, end - start))

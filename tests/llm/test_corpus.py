@@ -74,6 +74,17 @@ def test_benchmark_items_are_found_whole_cut_short_and_in_capitals(spark, odd_do
     assert decontamination.find_benchmark_passages(odd_docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length, added", [(50, 2), (100, 7)])
+def test_benchmark_items_are_found_with_words_added(spark, prose, length, added):
+    item = prose(30, length).split()
+    copy = [*item[: length // 2], *prose(31, added).split(), *item[length // 2 :]]
+    docs = spark.createDataFrame([(1, f"{prose(32, 60)} {' '.join(copy)} {prose(33, 60)}")], IDS_AND_TEXTS)
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(docs, benchmark).first()
+    assert (found.first_word, found.n_words) == (60, length + added)
+    assert found.similarity == pytest.approx((length - 8) / (length + added))
+
+
 def test_toxic_words_decide_and_nearest_examples_are_exact(spark, odd_docs, no_docs, prose):
     insult = lambda i: " ".join(["stinkard", "oaf"][: 1 + i % 2])  # stands for insults, made up
     docs = [(i, f"{prose(i, 40)} {insult(i) if i % 4 == 0 else ''}") for i in range(400)]
