@@ -12,16 +12,17 @@ at one end still holds one of the two windows whole.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxkin.llm.words import LETTER_OR_DIGIT, Words, ids_and_texts, shingle_hashes, split_words, text_slices
+from taxkin.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 BLOCKS = 4
@@ -97,7 +98,8 @@ class Benchmark:
     sizes: dict[int, SizeIndex]
 
     @classmethod
-    def build(cls, ids: list[int], texts: pa.Array) -> "Benchmark":
+    def build(cls, ids: list[int], texts: pa.Array, holders: dict[int, int]) -> "Benchmark":
+        """``holders`` says how many items hold a shingle, for those that several hold."""
         kept, shingles, lengths, entries = [], [], [], defaultdict(list)
         for part in text_slices(texts):
             words = split_words(part, LETTER_OR_DIGIT)
@@ -111,20 +113,19 @@ class Benchmark:
                     entries[size].append((int(prints[offset]), len(kept), offset))
                 kept.append(ids[part.first + i])
                 lengths.append(len(own))
-                shingles.append(dict.fromkeys(shingle_hashes(own, SHINGLE_WORDS).tolist(), 1.0))
-        holders = Counter(s for own in shingles for s in own)
-        shingles = [{s: 1 / holders[s] for s in own} for own in shingles]
+                shingles.append({s: 1 / holders.get(s, 1) for s in shingle_hashes(own, SHINGLE_WORDS).tolist()})
         return cls(kept, shingles, lengths, {size: SizeIndex.build(e) for size, e in entries.items()})
 
     def similarity(self, item: int, there: list[int], least: float) -> tuple[float, int, int]:
         """Weighted Jaccard similarity of an item and the part of a text that is most like it.
 
         ``there`` are the shingles of the text around a candidate.  Shingles weigh less the more
-        items hold them; those the item lacks weigh 1.  Also returns where that part starts and
-        ends.  Parts below ``least`` needn't be found.
+        items hold them; those the item lacks weigh as much as its own do on average.  Also
+        returns where that part starts and ends.  Parts below ``least`` needn't be found.
         """
         own = self.shingles[item]
         whole = sum(own.values())
+        foreign = whole / len(own)
         if sum(own[s] for s in own.keys() & there) < least * whole * (1 - 1e-9):
             return 0.0, 0, 0
         # One more shared shingle never lowers the similarity, so the best part is bounded by others.
@@ -141,7 +142,7 @@ class Benchmark:
                     if shared[k + 1]:
                         common += own[s]
                     else:
-                        either += 1.0
+                        either += foreign
                         if whole < max(least, best[0]) * either * (1 - 1e-9):
                             break
                 if shared[k + 1] and not shared[k + 2]:
@@ -176,13 +177,40 @@ class Benchmark:
             yield text, self.ids[item], score, -first, n
 
 
+def shared_shingles(items: DataFrame, blocks: int) -> DataFrame:
+    """(shingle, holders, blocks): shingles of several items, and the blocks that those are in."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            for texts in text_slices(batch.column("text")):
+                words = split_words(texts, LETTER_OR_DIGIT)
+                for i in range(len(texts)):
+                    own = words.hashes[words.offsets[i] : words.offsets[i + 1]]
+                    if len(own) >= SHINGLE_WORDS:
+                        own = np.unique(shingle_hashes(own, SHINGLE_WORDS)).view(np.int64)
+                        columns = [pa.array(own), pa.array(np.full(len(own), block[texts.first + i]))]
+                        yield pa.record_batch(columns, names=["shingle", "block"])
+
+    held = items.select("text", _block(blocks).alias("block")).mapInArrow(run, "shingle long, block long")
+    return held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.collect_set("block").alias("blocks")
+    ).where("holders > 1")
+
+
+def _block(blocks: int) -> Column:
+    """Hashing spreads items evenly: a block has about ITEMS_AT_ONCE of them."""
+    return F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words): items that stand in documents.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Words are runs of letters
     and digits with A-Z lower-cased; ``first_word`` and ``n_words`` place the best match of an
     item within the document.  Whole documents are searched.  The benchmark is worked through
-    in blocks of ITEMS_AT_ONCE items, each of which is sent to every task.
+    in blocks of ITEMS_AT_ONCE items, each of which is sent to every task; how many items hold a
+    shingle is counted over all of them.
 
     Items with fewer than five words can't be told from ordinary text and are left out, as are
     null texts and ids.  Items with equal texts are all reported.  Rows that repeat a document
@@ -193,11 +221,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
         F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")
     ).distinct()
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    checkpoint_root(docs.sparkSession)
+    shared = shared_shingles(items, blocks).checkpoint()
     found = None
     for block in range(blocks):
-        # Hashing spreads items evenly: a block has about ITEMS_AT_ONCE of them.
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = Benchmark.build(part.column("item_id").to_pylist(), part.column("text"))
+        part = items.where(_block(blocks) == block).toArrow()
+        held = shared.where(F.array_contains("blocks", F.lit(block).cast("long"))).select("shingle", "holders").toArrow()
+        holders = dict(zip(held.column("shingle").to_numpy().view(np.uint64).tolist(), held.column("holders").to_pylist()))
+        index = Benchmark.build(part.column("item_id").to_pylist(), part.column("text"), holders)
         matches = docs.mapInArrow(
             _searcher(docs.sparkSession.sparkContext.broadcast(index), min_similarity),
             "doc_id long, item_id long, similarity double, first_word long, n_words long",

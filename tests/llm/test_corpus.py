@@ -85,6 +85,18 @@ def test_benchmark_items_are_found_with_words_added(spark, prose, length, added)
     assert found.similarity == pytest.approx((length - 8) / (length + added))
 
 
+@pytest.mark.parametrize("at_once", [10_000, 3])
+def test_benchmark_items_that_share_a_passage_are_found_after_an_edit(spark, prose, monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+    passage = prose(40, 204).split()
+    edited = " ".join([*passage[:100], "changed", *passage[101:]])
+    docs = spark.createDataFrame([(1, f"{prose(41, 60)} {edited} {prose(42, 60)}")], IDS_AND_TEXTS)
+    items = [(i, " ".join(passage)) for i in range(9)] + [(9, " ".join(passage) + " " + prose(43, 5))]
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    similarity = {r.item_id: r.similarity for r in found.collect()}
+    assert similarity == pytest.approx(dict.fromkeys(range(9), 195 / 205))  # the last has a part of its own
+
+
 def test_toxic_words_decide_and_nearest_examples_are_exact(spark, odd_docs, no_docs, prose):
     insult = lambda i: " ".join(["stinkard", "oaf"][: 1 + i % 2])  # stands for insults, made up
     docs = [(i, f"{prose(i, 40)} {insult(i) if i % 4 == 0 else ''}") for i in range(400)]
