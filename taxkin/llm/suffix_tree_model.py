@@ -2,21 +2,23 @@
 
 Contexts (the last words before a token) become states of the tree if what follows them
 differs enough from what follows their own shorter suffix.  A token is scored in the state
-of the longest suffix known.  Each state lists its frequent next words with discounted
-relative frequencies; what the discounts leave goes to all other words, in proportion to
-the shorter suffix, so every distribution sums to one over the vocabulary and one unknown
-word.
-
-Word counts cover the whole training corpus and stay a distributed table.  States and
-listed words occur with a share of at least ``MIN_SHARE`` of all tokens, so there are
-1 / MIN_SHARE of them at most at each depth, at any corpus size; they go to every task.
-All other words meet their counts in a join.
+of the longest suffix known.  Each state lists the next words that it was seen with at least
+``MIN_COUNT`` times, with discounted relative frequencies; what the discounts leave goes to all
+other words, in proportion to the shorter suffix, so every distribution sums to one over the
+vocabulary and one unknown word.
+
+The tree grows with the corpus and is a distributed table of (key, value).  The log probability
+of a text is the sum of the values of its words and of their runs up to ``DEPTH`` + 1 words: a
+run adds what its last word gains by being listed, and, as the state of the word that follows,
+the weight of unlisted words.  Keys with a share of at least ``MIN_SHARE`` of all tokens, at
+most 1 / MIN_SHARE for each length, go to every task; all others meet the table in a join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +29,19 @@ from taxkin.llm.words import Texts, ids_and_texts, mix, split_words, text_slices
 from taxkin.session import checkpoint_root
 
 DEPTH = 2
+MIN_COUNT = 2
 MIN_SHARE = 1e-6
-MIN_CONTEXT_SHARE = 1e-4
 DISCOUNT = 0.6
 GAIN_PER_WORD = 4.0  # nats that a state has to gain for each word it lists
 SLICE_BYTES = 4 << 20
+FILTER_BITS = 27
 
 END = np.uint64(0x9D5C0F7A3B21E687)  # stands for the end of a text
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def _join(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Hash of a context with one more word behind it, or of an entry (state, next word)."""
+    """Hash of a context with one more word behind it."""
     return mix(context * _FACTOR + word)
 
 
@@ -75,39 +78,38 @@ def contexts(tokens: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.nd
 
 
 @dataclass
-class Level:
-    """The states of one depth: sorted context hashes with the log10 weight of unlisted words."""
+class SuffixTree:
+    """``table`` has (key, n, seen, value): n is null for runs of several words."""
 
-    states: np.ndarray
-    rest: np.ndarray
-    entries: np.ndarray  # sorted hashes of (state, next word)
-    log_p: np.ndarray
+    table: DataFrame
+    total: int  # training tokens
+    vocabulary: int  # distinct ones
 
 
 @dataclass
-class SuffixTree:
-    words: np.ndarray  # sorted hashes of the frequent words
-    counts: np.ndarray
-    total: int  # training tokens
-    vocabulary: int  # distinct ones
-    levels: list[Level] = field(default_factory=list)
-
-    def log_probabilities(self, at: np.ndarray, tokens: np.ndarray, states: list[np.ndarray]) -> np.ndarray:
-        """log10 of each token's probability; for infrequent words, of its factor before the root's.
-
-        ``at`` are the tokens' positions among the frequent words (-1: infrequent), and
-        ``states`` their context hashes by depth (0 where there is none).
-        """
-        root = np.log10(np.maximum(self.counts - DISCOUNT, 1e-300) / max(self.total, 1))
-        out = np.where(at >= 0, root[at] if len(root) else 0.0, 0.0)
-        for level, context in zip(self.levels, states):
-            state = _find(level.states, context)
-            inside = np.flatnonzero(state >= 0)
-            entry = _find(level.entries, _join(context[inside], tokens[inside]))
-            out[inside] = np.where(
-                entry >= 0, level.log_p[entry] if len(level.log_p) else 0.0, out[inside] + level.rest[state[inside]]
-            )
-        return out
+class FrequentKeys:
+    keys: np.ndarray  # sorted
+    counts: np.ndarray  # 0 for runs of several words
+    values: np.ndarray
+    others: np.ndarray  # filter of the other runs in the tree
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """One bit for every value of the last FILTER_BITS bits of a key, set where some key has it.
+
+    It only spares work: what passes by chance is not found in the table later.
+    """
+    slot = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits"))
+    out = np.zeros((1 << (FILTER_BITS - 15), 4096), dtype=np.uint8)
+    for part, bits in parts.collect():
+        out[part] = np.frombuffer(bits, dtype=np.uint8)
+    return out.ravel()
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -122,94 +124,101 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_next(docs: DataFrame, depth: int, wanted: np.ndarray, words: np.ndarray) -> DataFrame:
-    """(context, parent, word, n): frequent words behind each of the ``wanted`` contexts."""
-    shared = docs.sparkSession.sparkContext.broadcast((wanted, words))
+def _count_next(docs: DataFrame, depth: int, shorter_runs: np.ndarray) -> DataFrame:
+    """(key, context, shorter, n): runs of depth + 1 words, and the runs without the last or first.
+
+    Runs are left out if one of those two doesn't pass the filter ``shorter_runs``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(shorter_runs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted, words = shared.value
         for batch in batches:
             for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 tokens, _ = token_sequence(texts)
-                levels = list(contexts(tokens, depth))
+                levels, tokens = list(contexts(tokens, depth)), tokens[1:]
                 context, whole = levels[-1]
-                parent = levels[-2][0] if depth > 1 else np.zeros(len(context), np.uint64)
-                at = np.flatnonzero(whole & (_find(wanted, context) >= 0))
-                at = at[_find(words, tokens[at + 1]) >= 0]
-                _, first, n = np.unique(_join(context[at], tokens[at + 1]), return_index=True, return_counts=True)
+                shorter = _join(levels[-2][0], tokens) if depth > 1 else tokens
+                at = np.flatnonzero(whole & _passes(shared.value, context) & _passes(shared.value, shorter))
+                keys, first, n = np.unique(_join(context[at], tokens[at]), return_index=True, return_counts=True)
                 at = at[first]
                 yield pa.record_batch(
-                    [pa.array(x.view(np.int64)) for x in (context[at], parent[at], tokens[at + 1])] + [pa.array(n)],
-                    names=["context", "parent", "word", "n"],
+                    [pa.array(x.view(np.int64)) for x in (keys, context[at], shorter[at])] + [pa.array(n)],
+                    names=["key", "context", "shorter", "n"],
                 )
 
-    counted = docs.select("text").mapInArrow(run, "context long, parent long, word long, n long")
-    return counted.groupBy("context", "parent", "word").agg(F.sum("n").alias("n"))
-
+    counted = docs.select("text").mapInArrow(run, "key long, context long, shorter long, n long")
+    return counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n"))
 
-def _unsigned(column) -> np.ndarray:
-    return column.to_numpy(np.int64).view(np.uint64)
 
+def _states(found: DataFrame, level: DataFrame) -> DataFrame:
+    """(context, total, rest): contexts that pass the divergence test, with the log weight of unlisted words.
 
-def _grow(tree: SuffixTree, found, totals: dict[int, int]) -> Level:
-    """Keep the contexts that pass the divergence test, with smoothed next-word distributions.
-
-    ``found`` has (context, parent, word, n); ``totals`` how often each context occurs.
+    ``found`` has the words listed behind each context, ``level`` how often each context occurs.
     """
-    context, word = _unsigned(found["context"]), _unsigned(found["word"])
-    n = found["n"].to_numpy(np.float64)
-    parents = [np.zeros(len(word), np.uint64)] * (len(tree.levels) - 1) + [_unsigned(found["parent"])]
-    shorter = 10 ** tree.log_probabilities(_find(tree.words, word), word, parents[-len(tree.levels):] if tree.levels else [])
-    states, of = np.unique(context, return_inverse=True)
-    total = np.array([totals[int(s)] for s in states], dtype=np.float64)
-    p = (n - DISCOUNT) / total[of]
-    left = np.maximum(1 - np.bincount(of, p, len(states)), 1e-12)
-    left_shorter = np.maximum(1 - np.bincount(of, shorter, len(states)), 1e-12)
-    divergence = np.bincount(of, p * np.log(p / shorter), len(states)) + left * np.log(left / left_shorter)
-    kept = total * divergence >= GAIN_PER_WORD * (np.bincount(of, minlength=len(states)) + 1)
-    listed = kept[of]
-    entries = _join(context[listed], word[listed])
-    order = np.argsort(entries)
-    return Level(
-        states[kept], np.log10(left / left_shorter)[kept], entries[order], np.log10(p[listed])[order]
-    )
+    n = F.col("n") - DISCOUNT
+    sums = found.groupBy("context").agg(
+        F.count(F.lit(1)).alias("listed"), F.sum(n).alias("mass"), F.sum(F.exp("shorter_log_p")).alias("shorter"),
+        F.sum(n * (F.log(n) - F.col("shorter_log_p"))).alias("gain"),
+    ).join(level.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+    left = F.greatest(1 - F.col("mass") / F.col("total"), F.lit(1e-12))
+    rest = F.log(left / F.greatest(1 - F.col("shorter"), F.lit(1e-12)))
+    gain = F.col("gain") - F.col("mass") * F.log("total") + F.col("total") * left * rest
+    return sums.where(gain >= GAIN_PER_WORD * (F.col("listed") + 1)).select("context", "total", rest.alias("rest"))
 
 
 def learn_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
     """Learn a tree from all texts of ``docs``; ``counts`` are their word counts."""
     total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    least = max(2, int(MIN_SHARE * total))
-    end = int(END.view(np.int64))
-    # At most 1 / MIN_SHARE rows, and the end.
-    frequent = counts.where((F.col("n") >= least) | (F.col("word") == end)).toPandas()
-    words, n = _unsigned(frequent["word"]), frequent["n"].to_numpy(np.int64)
-    order = np.argsort(words)
-    tree = SuffixTree(words[order], n[order], total, vocabulary)
-    totals = {int(w): int(c) for w, c in zip(words, n) if c >= MIN_CONTEXT_SHARE * total}
-    for level in range(1, depth + 1):
-        wanted = np.array(sorted(totals), dtype=np.uint64)
-        found = _count_next(docs, level, wanted, tree.words).where(F.col("n") >= least).toPandas()
-        if not len(found):
-            break
-        tree.levels.append(_grow(tree, found, totals))
-        longer = found[(found["n"] >= MIN_CONTEXT_SHARE * total) & (found["word"] != end)]
-        keys = _join(_unsigned(longer["context"]), _unsigned(longer["word"]))
-        totals = dict(zip(keys.tolist(), longer["n"].tolist()))
-    return tree
-
-
-def _sums(texts: Texts, tree: SuffixTree) -> Iterator[dict]:
-    """Per text: what the frequent words add to both scores, and the other words with counts."""
+    root = F.log((F.col("n") - DISCOUNT) / max(total, 1))
+    level = counts.select(F.col("word").alias("key"), "n", root.alias("log_p"))
+    # Unknown words share what the discounts leave; the values of known ones are relative to that.
+    unknown = math.log(max(DISCOUNT * vocabulary, 1e-300) / max(total, 1))
+    table = level.select("key", "n", F.col("n").alias("seen"), (F.col("log_p") - unknown).alias("value"))
+    for length in range(1, depth + 1):
+        level = level.where(F.col("n") >= MIN_COUNT)
+        shorter = level.select(F.col("key").alias("shorter"), F.col("log_p").alias("shorter_log_p"))
+        found = _count_next(docs, length, key_filter(level)).where(F.col("n") >= MIN_COUNT)
+        found = found.join(shorter, "shorter").drop("shorter").checkpoint()
+        states = _states(found, level).checkpoint()
+        own = F.log((F.col("n") - DISCOUNT) / F.col("total"))
+        level = found.join(states, "context", "left").select(
+            "key", "n", F.coalesce(own, "shorter_log_p").alias("log_p"),
+            (own - F.col("shorter_log_p") - F.col("rest")).alias("value"),
+        ).checkpoint()
+        none = F.lit(None).cast("long").alias("n")
+        table = table.union(states.select("context", none, "total", "rest")).union(
+            level.where("value IS NOT NULL").select("key", none, F.col("n").alias("seen"), "value")
+        )
+    table = table.groupBy("key").agg(F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("value").alias("value"))
+    return SuffixTree(table.checkpoint(), total, vocabulary)
+
+
+def frequent_keys(tree: SuffixTree) -> FrequentKeys:
+    is_frequent = F.col("seen") >= max(MIN_COUNT, int(MIN_SHARE * tree.total))
+    found = tree.table.where(is_frequent).select("key", F.coalesce("n", F.lit(0)).alias("n"), "value").toArrow()
+    keys = found.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    counts, values = (found.column(c).to_numpy()[order] for c in ("n", "value"))
+    return FrequentKeys(keys[order], counts, values, key_filter(tree.table.where(~is_frequent & F.col("n").isNull())))
+
+
+def _sums(texts: Texts, frequent: FrequentKeys) -> Iterator[dict]:
+    """Per text: what the frequent keys add to both scores, and the other keys with counts."""
     tokens, offsets = token_sequence(texts)
-    states = [np.where(whole, c, np.uint64(0)) for c, whole in contexts(tokens, max(1, len(tree.levels)))]
-    tokens = tokens[1:]
-    at = _find(tree.words, tokens)
-    model = np.concatenate([[0.0], np.cumsum(tree.log_probabilities(at, tokens, states))])
-    base = np.concatenate([[0.0], np.cumsum(np.where(at >= 0, np.log10(tree.counts + 1.0)[at] if len(tree.counts) else 0.0, 0.0))])
+    levels, tokens = list(contexts(tokens, DEPTH)), tokens[1:]
+    values, logs = np.append(frequent.values, 0.0), np.append(np.log10(frequent.counts + 1.0), 0.0)
+    at = _find(frequent.keys, tokens)
+    added, open_keys = values[at], [(tokens, at < 0)]
+    for context, whole in levels:
+        keys = _join(context, tokens)
+        found = np.where(whole, _find(frequent.keys, keys), -1)
+        added = added + values[found]
+        open_keys.append((keys, whole & (found < 0) & _passes(frequent.others, keys)))
+    model, base = (np.concatenate([[0.0], np.cumsum(x)]) for x in (added, logs[at]))
     for lo, hi in zip(offsets[:-1] - 1, offsets[1:] - 1):
-        rare, n = np.unique(tokens[lo:hi][at[lo:hi] < 0], return_counts=True)
+        rare, n = np.unique(np.concatenate([k[lo:hi][is_open[lo:hi]] for k, is_open in open_keys]), return_counts=True)
         yield {
-            "n_tokens": int(hi - lo), "n_frequent": int(hi - lo - n.sum()), "model": model[hi] - model[lo],
+            "n_tokens": int(hi - lo), "n_frequent": int((at[lo:hi] >= 0).sum()), "model": model[hi] - model[lo],
             "base": base[hi] - base[lo], "rare": rare.view(np.int64), "times": n.astype(np.int32),
         }
 
@@ -236,7 +245,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     docs = ids_and_texts(docs)
     counts = count_words(training).checkpoint()
     tree = learn_tree(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(tree))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,18 +259,17 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
         run, "doc_id long, n_tokens long, n_frequent long, model double, base double, rare array<long>, times array<int>"
     ).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     rare = summed.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("_row", "r.rare", "r.times")
-    unknown = F.log10(F.lit(max(DISCOUNT * tree.vocabulary, 1e-300) / max(tree.total, 1)))
-    root = F.coalesce(F.log10((F.col("n") - DISCOUNT) / max(tree.total, 1)), unknown)
-    added = rare.join(counts, F.col("rare") == F.col("word"), "left").groupBy("_row").agg(
+    added = rare.join(tree.table, F.col("rare") == F.col("key")).groupBy("_row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("_base"),
-        F.sum(F.col("times") * root).alias("_model"),
+        F.sum(F.col("times") * F.col("value")).alias("_model"),
     )
+    unknown = math.log(max(DISCOUNT * tree.vocabulary, 1e-300) / max(tree.total, 1))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     size = float(np.log10(tree.total + tree.vocabulary + 1))
     return summed.drop("rare", "times").join(added, "_row", "left").select(
         "doc_id", "n_tokens", plus("n_frequent", "_known").alias("n_known"),
         F.lit(tree.total).cast("long").alias("train_tokens"),
         (plus("base", "_base") - F.col("n_tokens") * size).alias("base_score"),
-        (plus("model", "_model") if tree.total else F.lit(0.0)).alias("score"),
+        ((plus("model", "_model") + F.col("n_tokens") * unknown) / math.log(10) if tree.total else F.lit(0.0)).alias("score"),
     )

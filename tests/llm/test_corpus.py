@@ -132,6 +132,17 @@ def test_language_model_counts_and_gains(spark, odd_docs, no_docs, prose, texts_
     assert scored.where("score < base_score / 5").count() == 0
 
 
+@pytest.mark.parametrize("share", [1e-6, 1.0])
+def test_language_model_keeps_contexts_that_are_rare_in_a_large_corpus(spark, prose, monkeypatch, share):
+    monkeypatch.setattr(suffix_tree_model, "MIN_SHARE", share)  # 1.0: everything is looked up in the table
+    rare = [(i, "alpha beta gamma delta") for i in range(9)]
+    words = [(100 + i, "alpha delta gamma beta" if i % 2 else "beta alpha delta gamma") for i in range(4)]
+    docs = spark.createDataFrame(rare + words + [(1000 + i, prose(i, 2000)) for i in range(100)], IDS_AND_TEXTS)
+    scores = {r.doc_id: r.score for r in suffix_tree_model.score_documents(docs, ~F.col("doc_id").isin(8, 100, 101)).collect()}
+    # Eight of ten texts with these words go on in this order, each word after the one before.
+    assert scores[8] > -5 and scores[8] > scores[100] + 2
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     page = "<p>ü</p>\r\n\r\nWARC/1.0\r\n" * 80
     rows = [(1, "http://a.example/x?q=1", page), (2, "http://a.example/x?q=1", page), (3, None, page), (4, "http://[bad", None),
