@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.llm.byte_pairs import decoded_bytes, encode_documents, packed_ids, read_rank_file
+from taxkin.llm.centroids import cluster_vectors
 from taxkin.llm.decontamination import find_benchmark_passages
 from taxkin.llm.licences import scan_licences
 from taxkin.llm.near_duplicates import near_duplicate_components
@@ -17,7 +18,9 @@ from taxkin.llm.quality import quality_verdicts
 from taxkin.llm.repeated_passages import remove_repeated_passages
 from taxkin.llm.suffix_tree_model import score_documents
 from taxkin.llm.toxicity import score_toxicity
+from taxkin.llm.vectors import all_finite, whole_numbers
 from taxkin.llm.web_archives import capture_index, write_archives
+from taxkin.llm.whitening import whiten_vectors
 from taxkin.session import checkpoint_root
 from taxkin.sources.tables import read_table
 
@@ -118,3 +121,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_text", 256).alias("kept_sha256"), "removed",
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding around 40 centroids, exact in whole numbers."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, in steps of 1/64."""
+    embeddings = read_table(spark, data_dir, "embeddings").where(all_finite("embedding"))
+    white = whiten_vectors(embeddings.select("vec_id", whole_numbers("embedding", 64, 1_000_000).alias("x")))
+    return white.withColumn("deviation", F.col("deviation").cast("long"))
