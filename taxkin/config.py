@@ -53,7 +53,7 @@ RULE_DISABILITY = "Person with Disability"
 class SurveyConfig:
     """Rule parameters.  Defaults describe the 2018 Pennsylvania setup."""
 
-    state: int = 42
+    state: int | None = 42  # None stands for every state
     area_low: int = 4203201  # reporting area: SPM puma codes area_low..area_high
     area_high: int = 4203211
     tax_year: int = 2018

@@ -53,6 +53,11 @@ def in_area(cfg: SurveyConfig = DEFAULT_CONFIG, column: str = "puma") -> Column:
     return known(F.col(column).between(cfg.area_low, cfg.area_high))
 
 
+def in_state(column: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> Column:
+    """In the configured state; true for every row when no state is set."""
+    return F.lit(True) if cfg.state is None else F.col(column) == cfg.state
+
+
 def not_in(column: Column, *values) -> Column:
     """True unless ``column`` is one of ``values``; a null value is not in the set."""
     return ~known(column.isin(*values))

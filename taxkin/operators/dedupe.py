@@ -32,7 +32,7 @@ def unique_by_key(
     comparison always covers the whole row.
     """
     keys = list(keys)
-    out_cols = list(df.columns) if keep is None else keys + [c for c in keep if c not in keys]
+    out_cols = list(df.columns) if keep is None else keys + [c for c in dict.fromkeys(keep) if c not in keys]
     rest = [c for c in out_cols if c not in keys]
     # Wide expressions are written as SQL text: one parse instead of a call per column.
     quoted = ", ".join(f"`{c}`" for c in rest)

@@ -7,6 +7,7 @@ so each input is shuffled once and the two joins share the partitioning.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
 from taxkin.functions.keys import census_serial_number, serial_suffix
+from taxkin.functions.predicates import in_state
 from taxkin.operators.dedupe import unique_by_key
 from taxkin.operators.numbering import dense_row_numbers
 
@@ -50,7 +52,7 @@ def state_housing_acs(
     acs: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, keep: list[str] | None = None
 ) -> DataFrame:
     """The state's census housing-unit person rows, identical repeats once."""
-    rows = acs.where((F.col("ST") == cfg.state) & housing_unit("SERIALNO"))
+    rows = acs.where(in_state("ST", cfg) & housing_unit("SERIALNO"))
     return unique_by_key(rows, ["SERIALNO", "SPORDER"], "acs_persons", keep=keep)
 
 
@@ -59,21 +61,25 @@ def link_persons(
     extract: DataFrame,
     spm: DataFrame,
     cfg: SurveyConfig = DEFAULT_CONFIG,
+    carry: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per person of the state's housing units found in all three files.
 
     ``extract`` is the decoded extract (repeated records allowed).  Each file is cut down to
     housing units before anything is moved.  A housing-unit key that holds two different rows
     fails the job; rows of group quarters are never compared.  Columns come unchanged from their source; the 80
-    replicate weights become the array ``PWGTP``.
+    replicate weights become the array ``PWGTP``.  ``carry`` maps names of further columns to the
+    census columns they hold.
     """
-    acs_rows = state_housing_acs(acs, cfg, keep=[*ACS_PERSON_COLUMNS, *replicate_columns(cfg)])
+    carry = dict(carry or {})
+    acs_rows = state_housing_acs(acs, cfg, keep=[*ACS_PERSON_COLUMNS, *replicate_columns(cfg), *carry.values()])
     acs_side = acs_rows.select(
         census_serial_number(F.col("SERIALNO")).alias("_cb"),
         F.col("SPORDER").cast("long").alias("_pn"),
         "SERIALNO",
         *ACS_PERSON_COLUMNS,
         F.array(*[F.col(c) for c in replicate_columns(cfg)]).alias("PWGTP"),
+        *[F.col(c).alias(name) for name, c in carry.items()],
     )
     # Serials of group quarters have a 1 before the seven digits of the serial number.
     in_housing_unit = F.col("CBSERIAL") % F.lit(1_000_000_000) < F.lit(10_000_000)
@@ -97,7 +103,7 @@ def link_persons(
         .join(spm_side, ["_cb", "_pn"])
         .where(F.col("_spm_serialno") == F.col("SERIALNO"))
     )
-    return joined.select(*PERSON_COLUMNS)
+    return joined.select(*PERSON_COLUMNS, *carry)
 
 
 def serial_keys(acs: DataFrame, extract: DataFrame) -> DataFrame:

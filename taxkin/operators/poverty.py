@@ -7,6 +7,8 @@ are windows on that partitioning, so nothing is joined back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ def expenses() -> Column:
     return nz_sum(*EXPENSES)
 
 
-def pooled_unit_tax(attached: DataFrame, taxes: dict[str, str], missing: str = "skip") -> DataFrame:
+def pooled_unit_tax(attached: DataFrame, taxes: dict[str, str], missing: str = "skip",
+                    unit: Sequence[str] = ("SPM_ID",)) -> DataFrame:
     """Per person, the poverty unit's total of each tax column over its distinct tax units.
 
     ``taxes`` maps an output prefix to a tax column, e.g. {"base": "Base_combined"}.
@@ -38,16 +41,18 @@ def pooled_unit_tax(attached: DataFrame, taxes: dict[str, str], missing: str = "
     unknown).  Each TAXID counts once per poverty unit, even when two units owe the same
     amount.  ``missing="skip"`` sums the known taxes (0 when none is known);
     ``missing="propagate"`` makes the unit's tax null when any is unknown, which the
-    resource formula then counts as zero tax.
+    resource formula then counts as zero tax.  ``unit`` names the columns that identify a
+    poverty unit.
     """
-    first_member = F.row_number().over(Window.partitionBy("SPM_ID", "TAXID").orderBy("SERIAL", "PERNUM")) == 1
-    marked = attached.repartition("SPM_ID").withColumn("_first_of_unit", first_member)
+    members = Window.partitionBy(*unit)
+    first_member = F.row_number().over(Window.partitionBy(*unit, "TAXID").orderBy("SERIAL", "PERNUM")) == 1
+    marked = attached.repartition(*unit).withColumn("_first_of_unit", first_member)
     cols = {}
     for prefix, tax in taxes.items():
         total = F.coalesce(
-            F.sum(F.when(F.col("_first_of_unit"), F.col(tax))).over(poverty_unit_window()), F.lit(0.0)
+            F.sum(F.when(F.col("_first_of_unit"), F.col(tax))).over(members), F.lit(0.0)
         )
-        any_missing = F.max(F.col(tax).isNull()).over(poverty_unit_window())
+        any_missing = F.max(F.col(tax).isNull()).over(members)
         cols[f"{prefix}_missing_tax"] = any_missing
         cols[f"{prefix}_hh_tax"] = F.when(~any_missing, total) if missing == "propagate" else total
     return marked.withColumns(cols).drop("_first_of_unit")

@@ -67,10 +67,13 @@ def _member_counts(cfg: SurveyConfig) -> dict[str, Column]:
     }
 
 
-def unit_aggregates(roles: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def unit_aggregates(
+    roles: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, carry: Sequence[str] = ()
+) -> DataFrame:
     """Per kept unit: head values, spouse values, income totals, member counts, has_spouse.
 
-    ``roles`` must carry ``unit_status`` and ``is_head`` (see ``units.unit_status``).
+    ``roles`` must carry ``unit_status`` and ``is_head`` (see ``units.unit_status``).  ``carry``
+    names further columns that are the same for all members.
     """
     is_spouse = known(F.col("payer_id") == SPOUSE)
     head = {k: F.max(F.when(F.col("is_head"), F.col(v))).alias(k) for k, v in HEAD_COLUMNS.items()}
@@ -82,7 +85,7 @@ def unit_aggregates(roles: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Dat
         roles.where(F.col("unit_status") == "kept")
         .groupBy("SERIAL", "TAXID")
         .agg(*head.values(), *totals.values(), *counts.values(), *spouse.values(),
-             F.max(is_spouse).alias("has_spouse"))
+             F.max(is_spouse).alias("has_spouse"), *[F.max(c).alias(c) for c in carry])
     )
 
 
@@ -113,10 +116,12 @@ def filing_status(units: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataF
     return units.withColumns({"EIC": eic, "MARS": mars})
 
 
-def unit_records(roles: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Calculator-ready records with nulls kept: every export column except RECID."""
+def unit_records(
+    roles: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Calculator-ready records with nulls kept: every export column except RECID, and ``carry``."""
     return (
-        unit_aggregates(roles, cfg)
+        unit_aggregates(roles, cfg, carry)
         .transform(derived_income)
         .transform(lambda d: filing_status(d, cfg))
         .withColumn("FLPDYR", F.lit(cfg.tax_year))
@@ -139,6 +144,19 @@ def numbered_records(records: DataFrame, columns: Sequence[str] = EXPORT_COLUMNS
     return dense_row_numbers(filled, ["TAXID"], name="RECID").select(*columns)
 
 
+def numbered_by_group(records: DataFrame, group: str) -> DataFrame:
+    """Zero-filled records in export column order after ``group``, numbered from 1 within each group.
+
+    All records are numbered together, in order of the group; a group's first number is then
+    taken off, so a large group isn't sorted in one task.
+    """
+    filled = zero_filled(records.select(group, *[c for c in EXPORT_COLUMNS if c != "RECID"]))
+    numbered = dense_row_numbers(filled, [group, "TAXID"], name="_number")
+    first = numbered.groupBy(group).agg(F.min("_number").alias("_first"))
+    with_first = numbered.join(first, group)
+    return with_first.withColumn("RECID", F.col("_number") - F.col("_first") + 1).select(group, *EXPORT_COLUMNS)
+
+
 def record_ids(units: DataFrame) -> DataFrame:
     """TAXID and its dense RECID (1..N in ascending TAXID order)."""
     return dense_row_numbers(units.select("TAXID"), ["TAXID"], name="RECID").select("TAXID", "RECID")

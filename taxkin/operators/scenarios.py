@@ -43,6 +43,16 @@ def current_results(results: DataFrame) -> DataFrame:
     )
 
 
+def results_by_unit(results: DataFrame, record_ids: DataFrame) -> DataFrame:
+    """Results named by record number, with the TAXID that ``record_ids`` gives that number.
+
+    Results whose number no exported unit has are left out.
+    """
+    return results.join(record_ids.select("RECID", "TAXID"), "RECID").select(
+        "scenario", "RECID", "TAXID", *RESULT_VALUES
+    )
+
+
 def prefix_columns(df: DataFrame, prefix: str, keep: Iterable[str] = ("RECID",)) -> DataFrame:
     """Rename every column not in ``keep`` to ``prefix + name``."""
     keep = set(keep)

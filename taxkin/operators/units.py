@@ -213,7 +213,7 @@ def _role_counts() -> dict[str, Column]:
 
 
 def unit_status(roles: DataFrame, keep_claimed: bool = True) -> DataFrame:
-    """Per person: their unit's status and whether they are its head.
+    """Per person: their unit's status and number of heads, and whether they are its head.
 
     The head of a kept unit is its 'Payer', or its 'Claimed Dependent' when it has no
     Payer (see ``unit_status_expr`` for ``keep_claimed``).
@@ -224,6 +224,7 @@ def unit_status(roles: DataFrame, keep_claimed: bool = True) -> DataFrame:
                               counts["non_payers"], counts["heads"], counts["payers"], keep_claimed)
     return roles.withColumns({
         "unit_status": status,
+        "unit_heads": F.when(counts["payers"] > 0, counts["payers"]).otherwise(counts["heads"]),
         "is_head": known(F.col("payer_id") == PAYER)
         | (known(F.col("payer_id") == CLAIMED_DEPENDENT) & (counts["payers"] == 0)),
     })

@@ -7,6 +7,7 @@ does not need.  Jobs that run several reports write the shared tables first (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,10 +37,12 @@ def _file_signature(spark: SparkSession, path: str) -> tuple:
     return (str(fs.makeQualified(hpath).toString()), total, latest)
 
 
-def score_persons(roles: DataFrame, current: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+def score_persons(
+    roles: DataFrame, current: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, poverty_unit: Sequence[str] = ("SPM_ID",)
+) -> DataFrame:
     """Persons with pooled taxes, resources, poverty flags and recodes under baseline and reform."""
     attached = scenarios.attach_units_left(roles, current, cfg)
-    pooled = poverty.pooled_unit_tax(attached, {"base": "Base_combined", "reform": "combined"})
+    pooled = poverty.pooled_unit_tax(attached, {"base": "Base_combined", "reform": "combined"}, unit=poverty_unit)
     return (
         poverty.spm_resources(pooled)
         .transform(lambda d: poverty.poverty_flags(d, cfg))

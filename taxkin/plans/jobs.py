@@ -12,11 +12,11 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
-from taxkin.operators import diagnostics, estimates, linkage, records, units
+from taxkin.operators import estimates, gate, linkage, records
 from taxkin.plans.inputs import SurveyInputs
 from taxkin.session import checkpoint_root
 from taxkin.sources.sinks import write_table
@@ -48,35 +48,51 @@ def _materialize(spark: SparkSession, df: DataFrame, outputs: JobOutputs, name:
     return df
 
 
+def form_checked_units(
+    spark: SparkSession, inputs: SurveyInputs, outputs: JobOutputs, strict: bool = False
+) -> DataFrame:
+    """Decode, link and form units, and write them with the result of every check before export.
+
+    Writes extract, extract_quarantine, persons, roles, source_coverage, role_violations, unit_violations and
+    export_gate.  The checks count while persons and roles are written; only when
+    a count is off are the tables read again, to list the cases.  With ``strict``, a failed
+    check stops the job here, before anything is exported.  Returns the roles.
+    """
+    cfg = inputs.cfg
+    seen = {name: Observation(name) for name in ("extract", "persons", "roles")}
+    extract = _materialize(spark, inputs.extract.observe(seen["extract"], *gate.extract_counts(cfg)), outputs, "extract")
+    _materialize(spark, inputs.decoded.quarantine, outputs, "extract_quarantine")
+    inputs.use("extract", extract).use("extract_rows", extract)
+    persons = _materialize(spark, inputs.persons.observe(seen["persons"], *gate.person_counts()), outputs, "persons")
+    inputs.use("persons", persons)
+    roles = _materialize(spark, inputs.roles.observe(seen["roles"], *gate.role_counts()), outputs, "roles")
+    inputs.use("roles", roles)
+    coverage = linkage.source_coverage(inputs.acs, extract, inputs.spm, cfg)
+    _materialize(spark, coverage, outputs, "source_coverage")
+    counts = {name: value for observation in seen.values() for name, value in observation.get.items()}
+    counts["census_rows"] = gate.census_rows(inputs.acs, cfg)
+    without_role, broken = gate.failing_cases(persons, roles, counts)
+    without_role = _materialize(spark, without_role, outputs, "role_violations")
+    broken = _materialize(spark, broken, outputs, "unit_violations")
+    report = _materialize(spark, gate.gate_report(without_role, broken, counts), outputs, "export_gate")
+    if strict:
+        gate.stop_on_failure(report)
+    return roles
+
+
 def build_tax_units(
     spark: SparkSession, data_dir: str, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG,
-    export_format: str = "csv", strict: bool = False,
+    export_format: str = "csv", strict: bool = False, inputs: SurveyInputs | None = None,
 ) -> JobOutputs:
     """Decode and link the surveys, form tax units and write the calculator input.
 
-    Writes: the decoded extract and its quarantine, the person table, the role table,
-    raw unit records (nulls kept), zero-filled records, numbered records (RECID and
-    TAXID) and the person file with final roles, payers first.
-
-    Three checks are written as tables: source_coverage (persons by the files that hold
-    them), role_violations and unit_violations.  With ``strict``, any violation stops the job
-    before unit records are written.
+    Writes the tables of ``form_checked_units``, then raw unit records (nulls kept), zero-filled
+    records, numbered records (RECID and TAXID) and the person file with final roles, payers
+    first.  With ``strict``, a failed check stops the job before any of these is written.
+    ``inputs`` may bring tables from elsewhere.
     """
     outputs = JobOutputs(out_dir)
-    inputs = SurveyInputs(spark, data_dir, cfg)
-    extract = _materialize(spark, inputs.extract, outputs, "extract")
-    _materialize(spark, inputs.decoded.quarantine, outputs, "extract_quarantine")
-    inputs.use("extract", extract)
-    inputs.use("extract_rows", extract)
-    persons = _materialize(spark, inputs.persons, outputs, "persons")
-    inputs.use("persons", persons)
-    roles = _materialize(spark, inputs.roles, outputs, "roles")
-    coverage = linkage.source_coverage(inputs.acs, extract, inputs.spm, cfg)
-    _materialize(spark, coverage, outputs, "source_coverage")
-    _materialize(spark, units.check_roles(roles, strict), outputs, "role_violations")
-    broken = _materialize(spark, diagnostics.unit_invariants(persons, roles), outputs, "unit_violations")
-    if strict and not broken.isEmpty():
-        raise ValueError(f"tax units break their invariants; see {outputs.paths['unit_violations']}")
+    roles = form_checked_units(spark, inputs or SurveyInputs(spark, data_dir, cfg), outputs, strict)
     recs = _materialize(spark, records.unit_records(roles, cfg), outputs, "unit_records")
     raw = recs.select(*[c for c in records.EXPORT_COLUMNS if c != "RECID"])
     _materialize(spark, raw, outputs, "tax_units_raw", fmt=export_format)
@@ -130,3 +146,13 @@ def tax_unit_simulation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job into a fresh folder and return the scored person table it wrote."""
     outputs = run_simulation(spark, data_dir, _fresh_dir(spark, "simulation"))
     return spark.read.parquet(outputs.paths["scored_persons"])
+
+
+def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of every check that tax units must pass before they may go to the calculator.
+
+    The run isn't strict: it reports failures, and writes the persons and units concerned.
+    """
+    outputs = JobOutputs(_fresh_dir(spark, "gate"))
+    form_checked_units(spark, SurveyInputs(spark, data_dir), outputs)
+    return spark.read.parquet(outputs.paths["export_gate"])

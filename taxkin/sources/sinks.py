@@ -29,3 +29,14 @@ def write_table(
 def write_csv(df: DataFrame, path: str) -> str:
     """CSV with a header row and ``NA`` for null, the calculator's input form."""
     return write_table(df, path, fmt="csv")
+
+
+def replace_partitions(df: DataFrame, path: str, by: str) -> str:
+    """Write ``df`` as Parquet under one folder per value of ``by``.
+
+    Only the folders of values in ``df`` are replaced; others keep their files.  Rows are
+    spread so that a large value gets several files and small ones don't get one per task.
+    """
+    spread = df.hint("rebalance", by)
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    return path
