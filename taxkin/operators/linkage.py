@@ -7,7 +7,7 @@ so each input is shuffled once and the two joins share the partitioning.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,7 @@ def link_persons(
     spm: DataFrame,
     cfg: SurveyConfig = DEFAULT_CONFIG,
     carry: Mapping[str, str] | None = None,
+    amounts: Sequence[str] = (),
 ) -> DataFrame:
     """One row per person of the state's housing units found in all three files.
 
@@ -69,7 +70,7 @@ def link_persons(
     housing units before anything is moved.  A housing-unit key that holds two different rows
     fails the job; rows of group quarters are never compared.  Columns come unchanged from their source; the 80
     replicate weights become the array ``PWGTP``.  ``carry`` maps names of further columns to the
-    census columns they hold.
+    census columns they hold; ``amounts`` names further columns of the poverty file.
     """
     carry = dict(carry or {})
     acs_rows = state_housing_acs(acs, cfg, keep=[*ACS_PERSON_COLUMNS, *replicate_columns(cfg), *carry.values()])
@@ -91,19 +92,20 @@ def link_persons(
         F.col("PERNUM"),
         *EXTRACT_PERSON_COLUMNS,
     )
-    spm_rows = unique_by_key(spm.where(housing_unit("serialno")), ["serialno", "sporder"], "spm_persons", keep=SPM_PERSON_COLUMNS)
+    spm_rows = unique_by_key(spm.where(housing_unit("serialno")), ["serialno", "sporder"], "spm_persons",
+                             keep=[*SPM_PERSON_COLUMNS, *amounts])
     spm_side = spm_rows.select(
         census_serial_number(F.col("serialno")).alias("_cb"),
         F.col("sporder").cast("long").alias("_pn"),
         F.col("serialno").alias("_spm_serialno"),
-        *SPM_PERSON_COLUMNS,
+        *SPM_PERSON_COLUMNS, *amounts,
     )
     joined = (
         acs_side.join(ext_side, ["_cb", "_pn"])
         .join(spm_side, ["_cb", "_pn"])
         .where(F.col("_spm_serialno") == F.col("SERIALNO"))
     )
-    return joined.select(*PERSON_COLUMNS, *carry)
+    return joined.select(*PERSON_COLUMNS, *carry, *amounts)
 
 
 def serial_keys(acs: DataFrame, extract: DataFrame) -> DataFrame:

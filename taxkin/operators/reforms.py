@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
 from taxkin.functions.predicates import in_area
+from taxkin.functions.recodes import income_band_label, income_band_order
 from taxkin.operators import poverty
 from taxkin.operators.estimates import cumulative_weights, safe_ratio
 
@@ -134,6 +135,26 @@ def tax_change_by_income(units: DataFrame, current: DataFrame, cfg: SurveyConfig
     ).withColumn("mean_change", safe_ratio(F.col("weighted_change"), F.col("weighted_units")))
 
 
+def modelled_beside_published(
+    roles: DataFrame, current: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, published: str = "SPM_FedTax"
+) -> DataFrame:
+    """Per income band, the mean income tax of persons' poverty units as modelled and as published.
+
+    A poverty unit counts only when the calculator's baseline income tax of all its members is known, and
+    so is the published one.
+    """
+    attached = attach_amounts(roles, current, {"_iitax": (cfg.baseline_scenario, "iitax")})
+    pooled = poverty.pooled_unit_tax(attached, {"modelled": "_iitax"})
+    unpublished = F.max(F.col(published).isNull()).over(poverty.poverty_unit_window())
+    known = pooled.withColumn("_unpublished", unpublished).where(~F.col("modelled_missing_tax") & ~F.col("_unpublished"))
+    weight = F.coalesce(F.sum("wt"), F.lit(0.0)).cast("double")
+    return known.groupBy(income_band_order(cfg=cfg).alias("band_order"), income_band_label(cfg=cfg).alias("inc_groups")).agg(
+        weight.alias("persons_weighted"),
+        safe_ratio(F.sum(F.col("wt") * F.col("modelled_hh_tax")), weight).alias("modelled"),
+        safe_ratio(F.sum(F.col("wt") * F.col(published)), weight).alias("published"),
+    )
+
+
 def effect_error(scored: DataFrame, group: str, full_weight: str, replicates: str = "PWGTP", n: int = 80) -> DataFrame:
     """The reform's effect on the poverty rate and its successive-difference standard error.
 

@@ -7,7 +7,7 @@ does not need.  Jobs that run several reports write the shared tables first (see
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,22 +19,16 @@ from taxkin.functions.recodes import age_recode, income_band_label, income_band_
 from taxkin.operators import linkage, poverty, records, scenarios, units
 from taxkin.sources import tables
 from taxkin.sources.codebook import codebook_layout
+from taxkin.sources.files import list_files
 from taxkin.sources.fixed_width import DecodedExtract, Field, decode_fixed_width, layout_fields
 
-# Parsed codebook layouts by (codebook file, size, modification time).  A layout is
+# Parsed codebook layouts by the codebook table's files, their sizes and modification times.  A layout is
 # metadata that decides the decoded schema; a changed file gets a new key.
 _LAYOUT_CACHE: dict[tuple, dict[int, list[Field]]] = {}
 
 
 def _file_signature(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    total, latest = 0, 0
-    for status in fs.listStatus(hpath):
-        total += status.getLen()
-        latest = max(latest, status.getModificationTime())
-    return (str(fs.makeQualified(hpath).toString()), total, latest)
+    return tuple(list_files(spark, path))
 
 
 def score_persons(
@@ -119,6 +113,10 @@ class SurveyInputs:
         """Decoded extract rows before removing repeats; linking dedupes them by key."""
         return self.decoded.rows
 
+    def persons_with(self, carry: Mapping[str, str] | None = None, amounts: Sequence[str] = ()) -> DataFrame:
+        """Linked persons with further columns of the census and poverty files."""
+        return linkage.link_persons(self.acs, self.extract_rows, self.spm, self.cfg, carry, amounts)
+
     @cached_property
     def persons(self) -> DataFrame:
         return linkage.link_persons(self.acs, self.extract_rows, self.spm, self.cfg)

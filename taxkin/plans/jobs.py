@@ -19,6 +19,7 @@ from taxkin.config import DEFAULT_CONFIG, SurveyConfig
 from taxkin.operators import estimates, gate, linkage, records
 from taxkin.plans.inputs import SurveyInputs
 from taxkin.session import checkpoint_root
+from taxkin.sources.packages import write_package
 from taxkin.sources.sinks import write_table
 
 PERSON_FILE_COLUMNS = [
@@ -156,3 +157,9 @@ def export_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = JobOutputs(_fresh_dir(spark, "gate"))
     form_checked_units(spark, SurveyInputs(spark, data_dir), outputs)
     return spark.read.parquet(outputs.paths["export_gate"])
+
+
+def calculator_package(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the numbered tax units as a package for the calculator and return its manifest."""
+    numbered = records.numbered_records(SurveyInputs(spark, data_dir).unit_records)
+    return write_package(numbered, _fresh_dir(spark, "package"), keys=["RECID", "TAXID"], weight="s006")

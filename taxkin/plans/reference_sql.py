@@ -664,7 +664,83 @@ SELECT f.grp AS race_recode, f.persons, f.effect AS change,
 FROM effects f JOIN effects r ON r.grp IS NOT DISTINCT FROM f.grp AND r.is_all = f.is_all AND r.i > 0
 WHERE f.i = 0 GROUP BY f.grp, f.is_all, f.persons, f.effect""")
 
+MODELLED_TAX_SQL = _with(""",
+income_tax AS (
+  SELECT m.SPM_ID, m.TAXID, max(CASE WHEN m.status = 'kept' THEN c.iitax END) AS iitax
+  FROM members m LEFT JOIN current c ON c.RECID = m.TAXID AND c.scenario = 'baseline' GROUP BY m.SPM_ID, m.TAXID
+),
+modelled AS (SELECT SPM_ID, sum(iitax) AS tax FROM income_tax GROUP BY SPM_ID HAVING count(iitax) = count(*)),
+published AS (
+  SELECT p.SERIALNO, p.PERNUM, p.SPM_ID, s.SPM_FedTax AS tax
+  FROM persons p JOIN spm_once s ON s.serialno = p.SERIALNO AND s.sporder = p.PERNUM
+)
+SELECT s.band_order, s.inc_groups, sum(s.wt) AS persons_weighted,
+  sum(s.wt * m.tax) / nullif(sum(s.wt), 0) AS modelled, sum(s.wt * p.tax) / nullif(sum(s.wt), 0) AS published
+FROM scored s JOIN modelled m USING (SPM_ID) JOIN published p ON p.SERIALNO = s.SERIALNO AND p.PERNUM = s.PERNUM
+WHERE s.SPM_ID NOT IN (SELECT SPM_ID FROM published WHERE tax IS NULL) GROUP BY s.band_order, s.inc_groups""")
+RESOURCE_INEQUALITY_SQL = _with(SCENARIO_CTES + """,
+needs AS (
+  SELECT scenario, wt, greatest(resources, 0) / SPM_PovThreshold AS x FROM outcomes WHERE SPM_PovThreshold > 0
+),
+apart AS (
+  SELECT a.scenario, sum(a.wt * b.wt * abs(a.x - b.x)) AS total FROM needs a JOIN needs b ON b.scenario = a.scenario GROUP BY a.scenario
+)
+SELECT n.scenario, sum(wt * x) / nullif(sum(wt), 0) AS mean_ratio,
+  any_value(a.total) / nullif(2 * sum(wt) * sum(wt * x), 0) AS gini
+FROM needs n JOIN apart a USING (scenario) GROUP BY n.scenario""")
+CHILD_CREDIT_SQL = _with(""",
+pooled AS (
+  SELECT p.SPM_ID, n.scenario, coalesce(sum(c.combined), 0) AS tax
+  FROM (SELECT DISTINCT SPM_ID, TAXID, status FROM members) p
+  CROSS JOIN (SELECT DISTINCT scenario FROM current UNION SELECT 'baseline') n
+  LEFT JOIN current c ON c.RECID = p.TAXID AND c.scenario = n.scenario AND p.status = 'kept'
+  GROUP BY p.SPM_ID, n.scenario
+),
+children AS (
+  SELECT t.scenario, r.region, s.wt, greatest(0, (s.SPM_PovThreshold - (s.base_resources + s.base_hh_tax - t.tax))
+    / (SELECT count(*) FROM scored k WHERE k.SPM_ID = s.SPM_ID AND k.age < 18)) AS need
+  FROM scored s JOIN pooled t USING (SPM_ID)
+  JOIN (SELECT 'state' AS region UNION ALL SELECT 'area') r ON r.region = 'state' OR s.puma BETWEEN 4203201 AND 4203211
+  WHERE s.age < 18
+),
+goals AS (SELECT region, coalesce(sum(wt) FILTER (WHERE need > 0), 0) / 2 AS half FROM children WHERE scenario = 'baseline' GROUP BY region),
+tried AS (
+  SELECT c.scenario, c.region, c.need AS amount FROM (SELECT scenario, region, need FROM children UNION SELECT scenario, region, 0 FROM children) c
+  JOIN goals g USING (region)
+  WHERE coalesce((SELECT sum(wt) FROM children k WHERE k.scenario = c.scenario AND k.region = c.region AND k.need > c.need), 0) <= g.half
+),
+amounts AS (SELECT scenario, region, min(amount) AS amount FROM tried GROUP BY scenario, region)
+SELECT n.scenario, r.region, coalesce(sum(c.wt) FILTER (WHERE c.need > 0), 0) AS poor_before,
+  coalesce(any_value(a.amount), 0) AS amount, coalesce(any_value(a.amount) * sum(c.wt), 0) AS cost
+FROM (SELECT DISTINCT scenario FROM current) n CROSS JOIN (SELECT 'state' AS region UNION ALL SELECT 'area') r
+LEFT JOIN children c ON c.scenario = n.scenario AND c.region = r.region
+LEFT JOIN amounts a ON a.scenario = n.scenario AND a.region = r.region
+GROUP BY n.scenario, r.region""")
+EXPORT_GATE_SQL = _with("""
+SELECT "check", failures, failures = 0 AS passed FROM (
+  SELECT 'invalid_role' AS "check", (SELECT count(*) FROM ranked2 WHERE ranked_role IS NULL) AS failures
+  UNION ALL SELECT 'person_count', CAST((SELECT count(*) FROM persons) <> (SELECT count(*) FROM roles2) AS BIGINT)
+  UNION ALL SELECT 'spans_households', (SELECT count(*) FROM (
+    SELECT TAXID FROM roles2 GROUP BY TAXID HAVING count(DISTINCT SERIAL) > 1))
+  UNION ALL SELECT 'head_count', (SELECT count(*) FROM (
+    SELECT TAXID FROM members WHERE status = 'kept' GROUP BY TAXID HAVING count(*) FILTER (WHERE is_head) <> 1))
+  UNION ALL SELECT 'row_count_gap', abs((SELECT count(*) FROM (SELECT DISTINCT SERIALNO, SPORDER FROM acs_persons WHERE ST = 42))
+    - (SELECT count(*) FROM extract WHERE STATEFIP = 42)))""")
+# The same chain for every state; taxes are pooled by poverty unit, which lies in one state.
+ALL_STATES_SQL = _with("""
+SELECT a.ST AS st, count(*) AS persons,
+  (SELECT count(DISTINCT m.TAXID) FROM members m JOIN acs_hu b ON b.SERIALNO = m.SERIALNO AND b.SPORDER = m.PERNUM
+   WHERE m.status = 'kept' AND b.ST = a.ST) AS units,
+  sum(s.wt) AS persons_weighted, sum(s.wt * s.base_pov) / nullif(sum(s.wt), 0) AS base_rate,
+  sum(s.wt * s.reform_pov) / nullif(sum(s.wt), 0) AS reform_rate
+FROM scored s JOIN acs_hu a ON a.SERIALNO = s.SERIALNO AND a.SPORDER = s.PERNUM GROUP BY a.ST""").replace("WHERE ST = 42 AND", "WHERE")
+
 REFERENCE_SQL: dict[str, str] = {
+    "modelled_tax_check": MODELLED_TAX_SQL,
+    "resource_inequality": RESOURCE_INEQUALITY_SQL,
+    "credit_to_halve_child_poverty": CHILD_CREDIT_SQL,
+    "export_gate": EXPORT_GATE_SQL,
+    "simulate_all_states": ALL_STATES_SQL,
     "compare_reforms": COMPARE_REFORMS_SQL,
     "poverty_gap_weighted": POVERTY_GAP_WEIGHTED_SQL,
     "tax_change_by_income": TAX_CHANGE_BY_INCOME_SQL,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.functions.predicates import in_area
-from taxkin.operators import reforms
+from taxkin.operators import calibration, distribution, linkage, reforms, units
 from taxkin.plans.inputs import SurveyInputs
 
 
@@ -28,14 +28,43 @@ def tax_change_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return reforms.tax_change_by_income(inputs.unit_records, inputs.current, inputs.cfg)
 
 
+def modelled_tax_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled baseline income tax beside the published federal tax, by income band."""
+    inputs = SurveyInputs(spark, data_dir)
+    roles = units.form_tax_units(inputs.persons_with(amounts=["SPM_FedTax"]), inputs.cfg)
+    return reforms.modelled_beside_published(roles, inputs.current, inputs.cfg)
+
+
+def resource_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient and mean of resources relative to need, under every scenario."""
+    inputs = SurveyInputs(spark, data_dir)
+    return distribution.resource_inequality(inputs.roles, inputs.current)
+
+
+def credit_to_halve_child_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly credit per child that halves child poverty on top of each scenario, and its cost."""
+    inputs = SurveyInputs(spark, data_dir)
+    return distribution.credit_to_halve_child_poverty(inputs.roles, inputs.current, inputs.cfg)
+
+
+def calibrated_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of people in exported units, raked to the state's population by area, age and sex."""
+    inputs = SurveyInputs(spark, data_dir)
+    columns = {"area": "PUMA", "census_age": "AGEP", "sex": "SEX", "weight": "PWGTP"}
+    kept = units.form_tax_units(inputs.persons_with(carry=columns), inputs.cfg).where(F.col("unit_status") == "kept")
+    everyone = linkage.state_housing_acs(inputs.acs, inputs.cfg, keep=list(columns.values()))
+    groups = calibration.population_groups("census_age", inputs.cfg)
+    population = everyone.select(*[F.col(c).alias(name) for name, c in columns.items()])
+    return calibration.rake(kept, population, groups).weights.select(
+        "SERIAL", "PERNUM", F.col("weight").cast("double"), "calibrated"
+    )
+
+
 def reform_effect_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reform's effect on area poverty with its sampling error, overall and per race group."""
     inputs = SurveyInputs(spark, data_dir)
-    # Rows equal in (SERIALNO, SPORDER) are copies: the key alone picks one row.
-    weights = inputs.acs.dropDuplicates(["SERIALNO", "SPORDER"]).select(
-        "SERIALNO", F.col("SPORDER").cast("long").alias("PERNUM"), F.col("PWGTP").alias("full_weight")
-    )
-    area = inputs.scored.where(in_area(inputs.cfg)).join(weights, ["SERIALNO", "PERNUM"])
+    inputs.use("persons", inputs.persons_with(carry={"full_weight": "PWGTP"}))
+    area = inputs.scored.where(in_area(inputs.cfg))
     return reforms.effect_error(area, "race_recode", "full_weight", n=inputs.cfg.replicates)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
-from taxkin.operators import linkage, records, units
+from taxkin.operators import records, units
 from taxkin.operators.estimates import safe_ratio
 from taxkin.plans.inputs import SurveyInputs, score_persons
 from taxkin.plans.jobs import JobOutputs
@@ -45,8 +45,7 @@ def simulate_states(
         written = spark.read.parquet(outputs.paths[name])
         return written if cfg.state is None else written.where(F.col(STATE) == cfg.state)
 
-    persons = linkage.link_persons(inputs.acs, inputs.extract_rows, inputs.spm, cfg, carry={STATE: "ST"})
-    roles = keep(units.form_tax_units(persons, cfg), "roles")
+    roles = keep(units.form_tax_units(inputs.persons_with(carry={STATE: "ST"}), cfg), "roles")
     keep(records.numbered_by_group(records.unit_records(roles, cfg, carry=[STATE]), STATE), "tax_units")
     scored = score_persons(roles, inputs.current, cfg, poverty_unit=(STATE, "SPM_ID"))
     keep(scored.select(STATE, *SCORED_COLUMNS), "scored_persons")

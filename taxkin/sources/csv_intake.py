@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from taxkin.sources.files import locate
+
 FIELD_COUNT, BAD_VALUE = "field_count", "bad_value"
 _LINE = "_broken_line"
 _FIELD_END = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'  # a comma outside quotes
@@ -54,8 +56,8 @@ class Intake:
 
 def _first_line(spark: SparkSession, path: str) -> str | None:
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    stream = hpath.getFileSystem(conf).open(hpath)
+    fs, hpath = locate(spark, path)
+    stream = fs.open(hpath)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(hpath)
     reader = jvm.java.io.BufferedReader(
         jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")

@@ -8,6 +8,8 @@ doubling it.  The current table is read back as the latest change per key.
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taxkin.operators.scenarios import RESULT_VALUES, normalize_scenario
+from taxkin.sources.files import exists, is_file, list_files
 
 CHANGES = "changes"
 SNAPSHOTS = "snapshots"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def stream_path(path: str) -> str:
+
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a single file becomes a glob of its own name."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         parent, name = os.path.split(path)
         return os.path.join(parent, "{" + name + "}")
     return path
@@ -34,7 +40,26 @@ def read_results_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
+
+
+def run_folder(spark: SparkSession, root: str, source: str) -> str:
+    """The folder under ``root`` that holds the progress of the stream over ``source``.
+
+    It stays the same from call to call, so a stream goes on where it stopped.  If a file that was there
+    at an earlier call is gone or has changed, the source was replaced, and a new folder
+    starts from the beginning.
+    """
+    now = {"|".join(map(str, entry)) for entry in list_files(spark, source)}
+    base = os.path.join(root, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+    for number in itertools.count():
+        folder = os.path.join(base, str(number))
+        known = os.path.join(folder, "source-files")
+        before = {r.value for r in spark.read.text(known).collect()} if exists(spark, known) else set()
+        if before <= now:
+            if now - before:
+                spark.createDataFrame([(entry,) for entry in sorted(now - before)], "value string").write.mode("append").text(known)
+            return folder
 
 
 def _write_batch(out_dir: str):
@@ -54,7 +79,15 @@ def _run(query_df: DataFrame, out_dir: str, checkpoint: str, available_now: bool
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # State grows with the number of units, so it is kept on disk.  A query takes its own
+    # copy of the settings when it starts.
+    conf = query_df.sparkSession.conf
+    before = conf.get(_STATE_STORE)
+    conf.set(_STATE_STORE, _ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        conf.set(_STATE_STORE, before)
 
 
 def current_results_updates(results: DataFrame) -> DataFrame:
@@ -83,7 +116,7 @@ def start_results_upsert(
 def _latest_snapshot(spark: SparkSession, table_dir: str):
     """(snapshot rows, last batch id they cover), or (None, -1) when there is none."""
     path = os.path.join(table_dir, SNAPSHOTS)
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return None, -1
     snaps = spark.read.parquet(path)
     upto = snaps.agg(F.max("upto")).first()[0]
@@ -92,12 +125,6 @@ def _latest_snapshot(spark: SparkSession, table_dir: str):
     return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _current_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Newest stored (scenario, RECID, _r) per key: latest snapshot plus later batches."""
     changes = spark.read.parquet(os.path.join(table_dir, CHANGES))

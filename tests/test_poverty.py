@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from taxkin.operators import estimates, poverty
+from taxkin.operators import calibration, distribution, estimates, poverty, reforms, units
 
 # One poverty unit of four persons in three tax units (made-up amounts).  Baseline taxes
 # -1000, 900, 900; reform -4000, 900, 900.
@@ -110,3 +110,70 @@ def test_missing_result_can_propagate(attached):
     r = poverty.resources("base_hh_tax")
     row = pooled.select("base_hh_tax", r.alias("res")).first()
     assert row.base_hh_tax is None and row.res == 42000.0 + 1500.0 - 1300.0 - 7400.0
+
+
+def _two_families(spark, weights=(10.0, 10.0, 30.0)):
+    """Made up: a parent with a child in one poverty unit, and a single person in another."""
+    from tests.households import persons_df
+
+    rows = [(1, 1, 1, 1, 0, 0, 0, 0, 40, 3, 1, 30000), (1, 2, 3, 1, 0, 0, 1, 0, 8, 5, 2, None), (2, 1, 1, 1, 0, 0, 0, 0, 50, 5, 1, 9000)]
+    money = {(1, 1): 10000.0, (1, 2): 10000.0, (2, 1): 30000.0}
+    overrides = {k: {"SPM_Totval": money[k], "SPM_PovThreshold": 20000.0, "wt": w} for k, w in zip(money, weights)}
+    return units.form_tax_units(persons_df(spark, rows, overrides))
+
+
+def _results(spark, rows):
+    return spark.createDataFrame(rows, "scenario string, RECID long, combined double, iitax double")
+
+
+def test_gini_and_credit_by_hand(spark):
+    current = _results(spark, [("baseline", 100100, 0.0, 0.0), ("plan", 100100, -10000.0, 0.0)])
+    roles = _two_families(spark)
+    # Ratios 0.5 and 0.5 with weight 20, 1.5 with weight 30; mean 55 / 50, gini 20 * 30 * 1 / (50 * 55).
+    rows = {r.scenario: r for r in distribution.resource_inequality(roles, current).collect()}
+    assert rows["baseline"].mean_ratio == pytest.approx(1.1) and rows["baseline"].gini == pytest.approx(600 / 2750)
+    assert rows["plan"].mean_ratio == pytest.approx(1.3) and rows["plan"].gini == pytest.approx(20 * 30 * 0.5 / (50 * 65))
+    credit = {(r.scenario, r.region): (r.poor_before, r.amount, r.cost)
+              for r in distribution.credit_to_halve_child_poverty(roles, current).collect()}
+    assert credit[("baseline", "area")] == credit[("baseline", "state")] == (10.0, 10000.0, 100000.0)
+    assert credit[("plan", "state")] == (0.0, 0.0, 0.0)
+
+
+def test_reports_without_weight_or_results(spark):
+    current = _results(spark, [("baseline", 100100, 0.0, 0.0)])
+    roles = _two_families(spark, (0.0, 0.0, 0.0))
+    [row] = distribution.resource_inequality(roles, current).collect()
+    assert (row.mean_ratio, row.gini) == (None, None)
+    assert distribution.resource_inequality(roles, current.limit(0)).count() == 0
+    assert distribution.credit_to_halve_child_poverty(roles, current.limit(0)).count() == 0
+    [check] = reforms.modelled_beside_published(roles.withColumn("SPM_FedTax", F.lit(5.0)), current).collect()
+    assert (check.band_order, check.persons_weighted, check.modelled, check.published) == (3, 0.0, None, None)
+
+
+def test_income_fifths_keep_ties_together(spark):
+    """Made-up units of equal weight; three share the income at the edge of the first fifth."""
+    incomes = [1, 2, 2, 2, 5, 6, 7, 8, 9, 10]
+    kept = spark.createDataFrame([(i, a, 1.0) for i, a in enumerate(incomes)], "TAXID long, AGI long, s006 double")
+    results = [(s, i, 100.0 - 10 * (s == "plan") * i, 0.0) for s in ("baseline", "plan") for i in range(10)]
+    got = {r.fifth: (r.units, r.weighted_change) for r in reforms.tax_change_by_income(kept, _results(spark, results)).collect()}
+    assert got == {1: (4, -60.0), 3: (2, -90.0), 4: (2, -130.0), 5: (2, -170.0)}
+
+
+def test_raked_weights_meet_their_targets(spark):
+    people = [(1, "a", "f", 10.0), (2, "a", "m", 20.0), (3, "b", "f", 30.0), (4, "b", "m", 40.0), (5, "c", "m", 0.0), (6, None, "f", 5.0)]
+    schema = "id int, area string, sex string, weight double"
+    population = [*people, (7, "a", "f", 50.0), (8, "d", "m", 9.0)]
+    groups = {"area": F.col("area"), "sex": F.col("sex")}
+    raked = calibration.rake(spark.createDataFrame(people, schema), spark.createDataFrame(population, schema), groups)
+    got = {r.id: r.calibrated for r in raked.weights.collect()}
+    expected = {p[0]: p[3] for p in people}
+    for _ in range(20):
+        for k in (1, 2):
+            for value in {p[k] for p in population}:
+                inside = [p[0] for p in people if p[k] == value]
+                present = sum(expected[i] for i in inside)
+                goal = sum(p[3] for p in population if p[k] == value)
+                expected |= {i: expected[i] * goal / present for i in inside if present}
+    assert got == pytest.approx(expected)
+    reached = {(r.dimension, r.group_value): (r.target, r.reached) for r in raked.targets.collect()}
+    assert reached[("sex", "f")] == pytest.approx((95.0, 95.0)) and reached[("area", "d")] == (9.0, None)

@@ -4,16 +4,15 @@ import os
 
 import pytest
 
-from taxkin.plans import diagnostics, jobs, linking, poverty, reforms, results, streams, tax_units
+from taxkin.plans import diagnostics, jobs, linking, poverty, reforms, results, states, streams, tax_units
 from taxkin.plans.reference_sql import REFERENCE_SQL
 from tests.reference import compare, duck_connection
 
 QUERIES = {}
-for module in (diagnostics, linking, poverty, reforms, results, streams, tax_units):
+for module in (diagnostics, jobs, linking, poverty, reforms, results, states, streams, tax_units):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             QUERIES[name] = getattr(module, name)
-del jobs
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +31,7 @@ ODD_SUBSET = [
     "tax_unit_export", "load_scenario_results", "spm_unit_tax", "score_scenarios",
     "replicate_interval", "housing_subsidy_report", "duplicate_record_report", "zip_join",
     "compare_reforms", "poverty_gap_weighted", "tax_change_by_income", "unit_records_by_area", "reform_effect_error",
+    "modelled_tax_check", "resource_inequality", "credit_to_halve_child_poverty", "export_gate", "simulate_all_states",
 ]
 
 
