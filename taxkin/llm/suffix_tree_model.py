@@ -5,7 +5,7 @@ differs enough from what follows their own shorter suffix.  A token is scored in
 of the longest suffix known.  Each state lists the next words that it was seen with at least
 ``MIN_COUNT`` times, with discounted relative frequencies; what the discounts leave goes to all
 other words, in proportion to the shorter suffix, so every distribution sums to one over the
-vocabulary and one unknown word.
+vocabulary and the estimated number of unseen words.
 
 The tree grows with the corpus and is a distributed table of (key, value).  The log probability
 of a text is the sum of the values of its words and of their runs up to ``DEPTH`` + 1 words: a
@@ -17,6 +17,7 @@ most 1 / MIN_SHARE for each length, go to every task; all others meet the table
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -84,6 +85,7 @@ class SuffixTree:
     table: DataFrame
     total: int  # training tokens
     vocabulary: int  # distinct ones
+    unknown: float  # log probability of an unseen word
 
 
 @dataclass
@@ -124,30 +126,64 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_next(docs: DataFrame, depth: int, shorter_runs: np.ndarray) -> DataFrame:
-    """(key, context, shorter, n): runs of depth + 1 words, and the runs without the last or first.
+def _runs(docs: DataFrame, depth: int, shorter_runs: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
+    """Runs of depth + 1 words with counts per slice of text: key and n alone, or those of ``repeated`` in full.
 
-    Runs are left out if one of those two doesn't pass the filter ``shorter_runs``.
+    Runs are left out if the run without their last or first word doesn't pass ``shorter_runs``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(shorter_runs)
+    shared = docs.sparkSession.sparkContext.broadcast((shorter_runs, repeated))
+    names = ["key", "n"] if repeated is None else ["key", "n", "context", "shorter"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shorter_runs, repeated = shared.value
         for batch in batches:
             for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 tokens, _ = token_sequence(texts)
                 levels, tokens = list(contexts(tokens, depth)), tokens[1:]
                 context, whole = levels[-1]
                 shorter = _join(levels[-2][0], tokens) if depth > 1 else tokens
-                at = np.flatnonzero(whole & _passes(shared.value, context) & _passes(shared.value, shorter))
-                keys, first, n = np.unique(_join(context[at], tokens[at]), return_index=True, return_counts=True)
+                at = np.flatnonzero(whole & _passes(shorter_runs, context) & _passes(shorter_runs, shorter))
+                keys = _join(context[at], tokens[at])
+                if repeated is not None:
+                    passed = _passes(repeated, keys)
+                    at, keys = at[passed], keys[passed]
+                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
                 at = at[first]
-                yield pa.record_batch(
-                    [pa.array(x.view(np.int64)) for x in (keys, context[at], shorter[at])] + [pa.array(n)],
-                    names=["key", "context", "shorter", "n"],
-                )
+                columns = [keys.view(np.int64), n, context[at].view(np.int64), shorter[at].view(np.int64)]
+                yield pa.record_batch([pa.array(c) for c in columns[: len(names)]], names=names)
+
+    return docs.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def _count_next(docs: DataFrame, depth: int, shorter_runs: np.ndarray) -> DataFrame:
+    """(key, context, shorter, n): repeated runs of depth + 1 words, and the runs without the last or first.
+
+    Most runs occur once.  All are first counted by key alone, so only repeated ones are moved in full.
+    """
+    n = F.sum("n").alias("n")
+    repeated = _runs(docs, depth, shorter_runs).groupBy("key").agg(n).where(F.col("n") >= MIN_COUNT)
+    whole = _runs(docs, depth, shorter_runs, key_filter(repeated))
+    return whole.groupBy("key", "context", "shorter").agg(n).where(F.col("n") >= MIN_COUNT)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` as written to the shared folder: columns take less room there than checkpointed rows."""
+    path = f"{checkpoint_root(df.sparkSession)}/language-model-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-    counted = docs.select("text").mapInArrow(run, "key long, context long, shorter long, n long")
-    return counted.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n"))
+
+def unseen_word_log_p(counts: DataFrame) -> tuple[int, int, float]:
+    """Training tokens, distinct ones, and the log probability of one word that training didn't have.
+
+    Unseen words share what the discounts of the single words leave.  Their number is estimated from how
+    many words were seen once and twice (Chao's lower bound), so rare spellings are unlikely each.
+    """
+    total, vocabulary, once, twice = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    ).first()
+    unseen = max(1.0, once * (once - 1) / (2 * (twice + 1)))
+    return total, vocabulary, math.log(max(DISCOUNT * vocabulary, 1e-300) / max(total, 1) / unseen)
 
 
 def _states(found: DataFrame, level: DataFrame) -> DataFrame:
@@ -168,29 +204,28 @@ def _states(found: DataFrame, level: DataFrame) -> DataFrame:
 
 def learn_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> SuffixTree:
     """Learn a tree from all texts of ``docs``; ``counts`` are their word counts."""
-    total, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    total, vocabulary, unknown = unseen_word_log_p(counts)
     root = F.log((F.col("n") - DISCOUNT) / max(total, 1))
     level = counts.select(F.col("word").alias("key"), "n", root.alias("log_p"))
-    # Unknown words share what the discounts leave; the values of known ones are relative to that.
-    unknown = math.log(max(DISCOUNT * vocabulary, 1e-300) / max(total, 1))
+    # The values of known words are relative to an unseen one.
     table = level.select("key", "n", F.col("n").alias("seen"), (F.col("log_p") - unknown).alias("value"))
     for length in range(1, depth + 1):
         level = level.where(F.col("n") >= MIN_COUNT)
         shorter = level.select(F.col("key").alias("shorter"), F.col("log_p").alias("shorter_log_p"))
-        found = _count_next(docs, length, key_filter(level)).where(F.col("n") >= MIN_COUNT)
-        found = found.join(shorter, "shorter").drop("shorter").checkpoint()
-        states = _states(found, level).checkpoint()
+        found = _count_next(docs, length, key_filter(level))
+        found = _stored(found.join(shorter, "shorter").drop("shorter"))
+        states = _stored(_states(found, level))
         own = F.log((F.col("n") - DISCOUNT) / F.col("total"))
-        level = found.join(states, "context", "left").select(
+        level = _stored(found.join(states, "context", "left").select(
             "key", "n", F.coalesce(own, "shorter_log_p").alias("log_p"),
             (own - F.col("shorter_log_p") - F.col("rest")).alias("value"),
-        ).checkpoint()
+        ))
         none = F.lit(None).cast("long").alias("n")
         table = table.union(states.select("context", none, "total", "rest")).union(
             level.where("value IS NOT NULL").select("key", none, F.col("n").alias("seen"), "value")
         )
     table = table.groupBy("key").agg(F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("value").alias("value"))
-    return SuffixTree(table.checkpoint(), total, vocabulary)
+    return SuffixTree(_stored(table), total, vocabulary, unknown)
 
 
 def frequent_keys(tree: SuffixTree) -> FrequentKeys:
@@ -240,10 +275,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     Null and empty texts consist of their end.  Without any training text both scores are 0.
     Repeated rows and null ids are kept; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     training = docs.where(training).select(F.col("text").cast("string").alias("text"))
     docs = ids_and_texts(docs)
-    counts = count_words(training).checkpoint()
+    counts = _stored(count_words(training))
     tree = learn_tree(training, counts)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(tree))
 
@@ -255,21 +289,20 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 rows = [{"doc_id": i, **sums} for i, sums in zip(own, _sums(texts, shared.value))]
                 yield pa.RecordBatch.from_pylist(rows, schema=_SUMS)
 
-    summed = docs.mapInArrow(
+    summed = _stored(docs.mapInArrow(
         run, "doc_id long, n_tokens long, n_frequent long, model double, base double, rare array<long>, times array<int>"
-    ).withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    ).withColumn("_row", F.monotonically_increasing_id()))
     rare = summed.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("_row", "r.rare", "r.times")
     added = rare.join(tree.table, F.col("rare") == F.col("key")).groupBy("_row").agg(
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("_base"),
         F.sum(F.col("times") * F.col("value")).alias("_model"),
     )
-    unknown = math.log(max(DISCOUNT * tree.vocabulary, 1e-300) / max(tree.total, 1))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     size = float(np.log10(tree.total + tree.vocabulary + 1))
     return summed.drop("rare", "times").join(added, "_row", "left").select(
         "doc_id", "n_tokens", plus("n_frequent", "_known").alias("n_known"),
         F.lit(tree.total).cast("long").alias("train_tokens"),
         (plus("base", "_base") - F.col("n_tokens") * size).alias("base_score"),
-        ((plus("model", "_model") + F.col("n_tokens") * unknown) / math.log(10) if tree.total else F.lit(0.0)).alias("score"),
+        ((plus("model", "_model") + F.col("n_tokens") * tree.unknown) / math.log(10) if tree.total else F.lit(0.0)).alias("score"),
     )
