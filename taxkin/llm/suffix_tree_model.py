@@ -17,7 +17,6 @@ most 1 / MIN_SHARE for each length, go to every task; all others meet the table
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,8 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxkin.llm.stored import stored
 from taxkin.llm.words import Texts, ids_and_texts, mix, split_words, text_slices
-from taxkin.session import checkpoint_root
 
 DEPTH = 2
 MIN_COUNT = 2
@@ -166,11 +165,8 @@ def _count_next(docs: DataFrame, depth: int, shorter_runs: np.ndarray) -> DataFr
     return whole.groupBy("key", "context", "shorter").agg(n).where(F.col("n") >= MIN_COUNT)
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` as written to the shared folder: columns take less room there than checkpointed rows."""
-    path = f"{checkpoint_root(df.sparkSession)}/language-model-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _store(df: DataFrame) -> DataFrame:
+    return stored(df, "language-model")
 
 
 def unseen_word_log_p(counts: DataFrame) -> tuple[int, int, float]:
@@ -213,10 +209,10 @@ def learn_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> Suffix
         level = level.where(F.col("n") >= MIN_COUNT)
         shorter = level.select(F.col("key").alias("shorter"), F.col("log_p").alias("shorter_log_p"))
         found = _count_next(docs, length, key_filter(level))
-        found = _stored(found.join(shorter, "shorter").drop("shorter"))
-        states = _stored(_states(found, level))
+        found = _store(found.join(shorter, "shorter").drop("shorter"))
+        states = _store(_states(found, level))
         own = F.log((F.col("n") - DISCOUNT) / F.col("total"))
-        level = _stored(found.join(states, "context", "left").select(
+        level = _store(found.join(states, "context", "left").select(
             "key", "n", F.coalesce(own, "shorter_log_p").alias("log_p"),
             (own - F.col("shorter_log_p") - F.col("rest")).alias("value"),
         ))
@@ -225,7 +221,7 @@ def learn_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> Suffix
             level.where("value IS NOT NULL").select("key", none, F.col("n").alias("seen"), "value")
         )
     table = table.groupBy("key").agg(F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("value").alias("value"))
-    return SuffixTree(_stored(table), total, vocabulary, unknown)
+    return SuffixTree(_store(table), total, vocabulary, unknown)
 
 
 def frequent_keys(tree: SuffixTree) -> FrequentKeys:
@@ -277,7 +273,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     training = docs.where(training).select(F.col("text").cast("string").alias("text"))
     docs = ids_and_texts(docs)
-    counts = _stored(count_words(training))
+    counts = _store(count_words(training))
     tree = learn_tree(training, counts)
     shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(tree))
 
@@ -289,7 +285,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
                 rows = [{"doc_id": i, **sums} for i, sums in zip(own, _sums(texts, shared.value))]
                 yield pa.RecordBatch.from_pylist(rows, schema=_SUMS)
 
-    summed = _stored(docs.mapInArrow(
+    summed = _store(docs.mapInArrow(
         run, "doc_id long, n_tokens long, n_frequent long, model double, base double, rare array<long>, times array<int>"
     ).withColumn("_row", F.monotonically_increasing_id()))
     rare = summed.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("_row", "r.rare", "r.times")
