@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxkin.llm.stored import stored
+from taxkin.llm.stored import shuffles_deleted, stored
 from taxkin.llm.words import Texts, ids_and_texts, mix, split_words, text_slices
 
 DEPTH = 2
@@ -273,9 +273,9 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """
     training = docs.where(training).select(F.col("text").cast("string").alias("text"))
     docs = ids_and_texts(docs)
-    counts = _store(count_words(training))
-    tree = learn_tree(training, counts)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(tree))
+    with shuffles_deleted(docs.sparkSession):
+        tree = learn_tree(training, _store(count_words(training)))
+        shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(tree))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
