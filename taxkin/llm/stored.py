@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from taxkin.session import checkpoint_root
+from taxkin.sources.files import locate
 
 _CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,3 +39,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with shuffles_deleted(spark):
         df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``stored`` for tables that are no longer needed after the block; it deletes them."""
+    made: list[str] = []
+
+    def store(df: DataFrame) -> DataFrame:
+        table = stored(df, name)
+        made.extend({os.path.dirname(f) for f in table.inputFiles()})
+        return table
+
+    try:
+        yield store
+    finally:
+        for path in made:
+            fs, hpath = locate(spark, path)
+            fs.delete(hpath, True)

@@ -17,6 +17,7 @@ most 1 / MIN_SHARE for each length, go to every task; all others meet the table
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxkin.llm.stored import shuffles_deleted, stored
+from taxkin.llm.stored import scratch_tables, shuffles_deleted, stored
 from taxkin.llm.words import Texts, ids_and_texts, mix, split_words, text_slices
 
 DEPTH = 2
@@ -92,11 +93,11 @@ class FrequentKeys:
     keys: np.ndarray  # sorted
     counts: np.ndarray  # 0 for runs of several words
     values: np.ndarray
-    others: np.ndarray  # filter of the other runs in the tree
+    others: bytes  # packed filter of the other runs in the tree
 
 
-def key_filter(keys: DataFrame) -> np.ndarray:
-    """One bit for every value of the last FILTER_BITS bits of a key, set where some key has it.
+def key_filter(keys: DataFrame) -> bytes:
+    """One bit for every value of the last FILTER_BITS bits of a key, set where some key has it; packed.
 
     It only spares work: what passes by chance is not found in the table later.
     """
@@ -105,7 +106,11 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     out = np.zeros((1 << (FILTER_BITS - 15), 4096), dtype=np.uint8)
     for part, bits in parts.collect():
         out[part] = np.frombuffer(bits, dtype=np.uint8)
-    return out.ravel()
+    return zlib.compress(out.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
 
 
 def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -125,7 +130,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _runs(docs: DataFrame, depth: int, shorter_runs: np.ndarray, repeated: np.ndarray | None = None) -> DataFrame:
+def _runs(docs: DataFrame, depth: int, shorter_runs: bytes, repeated: bytes | None = None) -> DataFrame:
     """Runs of depth + 1 words with counts per slice of text: key and n alone, or those of ``repeated`` in full.
 
     Runs are left out if the run without their last or first word doesn't pass ``shorter_runs``.
@@ -134,7 +139,7 @@ def _runs(docs: DataFrame, depth: int, shorter_runs: np.ndarray, repeated: np.nd
     names = ["key", "n"] if repeated is None else ["key", "n", "context", "shorter"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shorter_runs, repeated = shared.value
+        shorter_runs, repeated = [packed and _unpacked(packed) for packed in shared.value]
         for batch in batches:
             for texts in text_slices(batch.column("text"), SLICE_BYTES):
                 tokens, _ = token_sequence(texts)
@@ -154,7 +159,7 @@ def _runs(docs: DataFrame, depth: int, shorter_runs: np.ndarray, repeated: np.nd
     return docs.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def _count_next(docs: DataFrame, depth: int, shorter_runs: np.ndarray) -> DataFrame:
+def _count_next(docs: DataFrame, depth: int, shorter_runs: bytes) -> DataFrame:
     """(key, context, shorter, n): repeated runs of depth + 1 words, and the runs without the last or first.
 
     Most runs occur once.  All are first counted by key alone, so only repeated ones are moved in full.
@@ -165,10 +170,6 @@ def _count_next(docs: DataFrame, depth: int, shorter_runs: np.ndarray) -> DataFr
     return whole.groupBy("key", "context", "shorter").agg(n).where(F.col("n") >= MIN_COUNT)
 
 
-def _store(df: DataFrame) -> DataFrame:
-    return stored(df, "language-model")
-
-
 def unseen_word_log_p(counts: DataFrame) -> tuple[int, int, float]:
     """Training tokens, distinct ones, and the log probability of one word that training didn't have.
 
@@ -205,23 +206,24 @@ def learn_tree(docs: DataFrame, counts: DataFrame, depth: int = DEPTH) -> Suffix
     level = counts.select(F.col("word").alias("key"), "n", root.alias("log_p"))
     # The values of known words are relative to an unseen one.
     table = level.select("key", "n", F.col("n").alias("seen"), (F.col("log_p") - unknown).alias("value"))
-    for length in range(1, depth + 1):
-        level = level.where(F.col("n") >= MIN_COUNT)
-        shorter = level.select(F.col("key").alias("shorter"), F.col("log_p").alias("shorter_log_p"))
-        found = _count_next(docs, length, key_filter(level))
-        found = _store(found.join(shorter, "shorter").drop("shorter"))
-        states = _store(_states(found, level))
-        own = F.log((F.col("n") - DISCOUNT) / F.col("total"))
-        level = _store(found.join(states, "context", "left").select(
-            "key", "n", F.coalesce(own, "shorter_log_p").alias("log_p"),
-            (own - F.col("shorter_log_p") - F.col("rest")).alias("value"),
-        ))
-        none = F.lit(None).cast("long").alias("n")
-        table = table.union(states.select("context", none, "total", "rest")).union(
-            level.where("value IS NOT NULL").select("key", none, F.col("n").alias("seen"), "value")
-        )
-    table = table.groupBy("key").agg(F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("value").alias("value"))
-    return SuffixTree(_store(table), total, vocabulary, unknown)
+    with scratch_tables(docs.sparkSession, "word-runs") as store:
+        for length in range(1, depth + 1):
+            level = level.where(F.col("n") >= MIN_COUNT)
+            shorter = level.select(F.col("key").alias("shorter"), F.col("log_p").alias("shorter_log_p"))
+            found = _count_next(docs, length, key_filter(level))
+            found = store(found.join(shorter, "shorter").drop("shorter"))
+            states = store(_states(found, level))
+            own = F.log((F.col("n") - DISCOUNT) / F.col("total"))
+            level = store(found.join(states, "context", "left").select(
+                "key", "n", F.coalesce(own, "shorter_log_p").alias("log_p"),
+                (own - F.col("shorter_log_p") - F.col("rest")).alias("value"),
+            ))
+            none = F.lit(None).cast("long").alias("n")
+            table = table.union(states.select("context", none, "total", "rest")).union(
+                level.where("value IS NOT NULL").select("key", none, F.col("n").alias("seen"), "value")
+            )
+        table = table.groupBy("key").agg(F.max("n").alias("n"), F.max("seen").alias("seen"), F.sum("value").alias("value"))
+        return SuffixTree(stored(table, "suffix-tree"), total, vocabulary, unknown)
 
 
 def frequent_keys(tree: SuffixTree) -> FrequentKeys:
@@ -233,31 +235,30 @@ def frequent_keys(tree: SuffixTree) -> FrequentKeys:
     return FrequentKeys(keys[order], counts, values, key_filter(tree.table.where(~is_frequent & F.col("n").isNull())))
 
 
-def _sums(texts: Texts, frequent: FrequentKeys) -> Iterator[dict]:
-    """Per text: what the frequent keys add to both scores, and the other keys with counts."""
+def _sums(texts: Texts, frequent: FrequentKeys, others: np.ndarray) -> dict[str, pa.Array]:
+    """Per text: what the frequent keys add to both scores, and the other keys in order of their tokens."""
     tokens, offsets = token_sequence(texts)
     levels, tokens = list(contexts(tokens, DEPTH)), tokens[1:]
     values, logs = np.append(frequent.values, 0.0), np.append(np.log10(frequent.counts + 1.0), 0.0)
     at = _find(frequent.keys, tokens)
-    added, open_keys = values[at], [(tokens, at < 0)]
+    added, keys, is_open = values[at], [tokens], [at < 0]
     for context, whole in levels:
-        keys = _join(context, tokens)
-        found = np.where(whole, _find(frequent.keys, keys), -1)
+        run = _join(context, tokens)
+        found = np.where(whole, _find(frequent.keys, run), -1)
         added = added + values[found]
-        open_keys.append((keys, whole & (found < 0) & _passes(frequent.others, keys)))
-    model, base = (np.concatenate([[0.0], np.cumsum(x)]) for x in (added, logs[at]))
-    for lo, hi in zip(offsets[:-1] - 1, offsets[1:] - 1):
-        rare, n = np.unique(np.concatenate([k[lo:hi][is_open[lo:hi]] for k, is_open in open_keys]), return_counts=True)
-        yield {
-            "n_tokens": int(hi - lo), "n_frequent": int((at[lo:hi] >= 0).sum()), "model": model[hi] - model[lo],
-            "base": base[hi] - base[lo], "rare": rare.view(np.int64), "times": n.astype(np.int32),
-        }
+        keys.append(run)
+        is_open.append(whole & (found < 0) & _passes(others, run))
+    bounds = offsets - 1
+    keys, is_open = np.stack(keys, axis=1), np.stack(is_open, axis=1)
 
+    def per_text(x: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate([[0], np.cumsum(x)])[bounds])
 
-_SUMS = pa.schema([
-    ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_frequent", pa.int64()), ("model", pa.float64()),
-    ("base", pa.float64()), ("rare", pa.list_(pa.int64())), ("times", pa.list_(pa.int32())),
-])
+    rare = np.concatenate([[0], np.cumsum(is_open.sum(axis=1))])[bounds].astype(np.int32)
+    return {
+        "n_tokens": pa.array(np.diff(bounds)), "n_frequent": pa.array(per_text(at >= 0)), "model": pa.array(per_text(added)),
+        "base": pa.array(per_text(logs[at])), "rare": pa.ListArray.from_arrays(rare, keys[is_open].view(np.int64)),
+    }
 
 
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
@@ -274,29 +275,27 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     training = docs.where(training).select(F.col("text").cast("string").alias("text"))
     docs = ids_and_texts(docs)
     with shuffles_deleted(docs.sparkSession):
-        tree = learn_tree(training, _store(count_words(training)))
+        tree = learn_tree(training, stored(count_words(training), "word-counts"))
         shared = docs.sparkSession.sparkContext.broadcast(frequent_keys(tree))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, others = shared.value, _unpacked(shared.value.others)
         for batch in batches:
-            ids = batch.column("doc_id").to_pylist()
             for texts in text_slices(batch.column("text")):
-                own = ids[texts.first : texts.first + len(texts)]
-                rows = [{"doc_id": i, **sums} for i, sums in zip(own, _sums(texts, shared.value))]
-                yield pa.RecordBatch.from_pylist(rows, schema=_SUMS)
-
-    summed = _store(docs.mapInArrow(
-        run, "doc_id long, n_tokens long, n_frequent long, model double, base double, rare array<long>, times array<int>"
-    ).withColumn("_row", F.monotonically_increasing_id()))
-    rare = summed.select("_row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("_row", "r.rare", "r.times")
+                ids = batch.column("doc_id").slice(texts.first, len(texts))
+                yield pa.RecordBatch.from_pydict({"doc_id": ids, **_sums(texts, frequent, others)})
+
+    summed = stored(docs.mapInArrow(
+        run, "doc_id long, n_tokens long, n_frequent long, model double, base double, rare array<long>"
+    ).withColumn("_row", F.monotonically_increasing_id()), "text-sums")
+    rare = summed.select("_row", F.explode("rare").alias("rare"))
     added = rare.join(tree.table, F.col("rare") == F.col("key")).groupBy("_row").agg(
-        F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("_base"),
-        F.sum(F.col("times") * F.col("value")).alias("_model"),
+        F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("_base"),
+        F.sum("value").alias("_model"),
     )
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     size = float(np.log10(tree.total + tree.vocabulary + 1))
-    return summed.drop("rare", "times").join(added, "_row", "left").select(
+    return summed.drop("rare").join(added, "_row", "left").select(
         "doc_id", "n_tokens", plus("n_frequent", "_known").alias("n_known"),
         F.lit(tree.total).cast("long").alias("train_tokens"),
         (plus("base", "_base") - F.col("n_tokens") * size).alias("base_score"),
