@@ -34,6 +34,8 @@ LENGTH = 200
 GRAM = 32
 CROWDED = 2000  # different ranges of one gram that still go into one suffix array
 BUNDLE_BYTES = 1 << 20
+LONGEST = 1 << 16  # a range holds fewer windows than a window has bytes
+_PLACES = LONGEST << 32  # places in one document
 
 _PLACE = "doc_id long, at long, n int"
 
@@ -239,6 +241,8 @@ def remove_repeated_passages(
     hold nothing to remove, and rows with a null id are returned whole.  If a row is repeated,
     its text counts as one more copy.  An empty table gives an empty result.
     """
+    if not GRAM <= length < LONGEST:
+        raise ValueError(f"length must be from {GRAM} to {LONGEST - 1} bytes")
     checkpoint_root(docs.sparkSession)
     docs = ids_and_texts(docs)
     known, unknown = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
@@ -247,7 +251,7 @@ def remove_repeated_passages(
     repeated_grams = ranges.groupBy("gram").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     ranges = ranges.join(repeated_grams, "gram", "left_semi").checkpoint()
     # Position in one number, so that copies are counted and their first is found by hashing.
-    place = F.expr("cast(doc_id as decimal(19,0)) * 1099511627776BD + (at * 256 + n)").cast("decimal(38,0)")
+    place = F.expr(f"cast(doc_id as decimal(19,0)) * {_PLACES}BD + (at * {LONGEST} + n)").cast("decimal(38,0)")
     spans = ranges.groupBy("gram", "span").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first"))
     shared = spans.groupBy("gram").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
 
@@ -256,12 +260,12 @@ def remove_repeated_passages(
         copies = copies.where(place != F.col("first"))
     # One place of each text takes part, copied or not: different texts may share its windows.
     open_ranges = spans.join(shared, "gram")
-    inner = F.expr("cast(first % 1099511627776BD as long)")
+    inner = F.expr(f"cast(pmod(first, {_PLACES}BD) as long)")
     by_document = (
         open_ranges.select(
-            F.expr("cast(floor(first / 1099511627776BD) as long)").alias("doc_id"),
+            F.expr(f"cast(floor(first / {_PLACES}BD) as long)").alias("doc_id"),
             F.struct(
-                F.expr("cast(first % 1099511627776BD as long) div 256").alias("at"), (inner % 256).cast("int").alias("n"),
+                F.floor(inner / LONGEST).alias("at"), (inner % LONGEST).cast("int").alias("n"),
                 "gram", (F.col("texts") > CROWDED).alias("crowded"),
             ).alias("r"),
         ).groupBy("doc_id").agg(F.collect_list("r").alias("ranges"))

@@ -20,6 +20,7 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ DISCOUNT = 0.6
 GAIN_PER_WORD = 4.0  # nats that a state has to gain for each word it lists
 SLICE_BYTES = 4 << 20
 FILTER_BITS = 27
+LOOKUPS = 4
 
 END = np.uint64(0x9D5C0F7A3B21E687)  # stands for the end of a text
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -174,12 +176,12 @@ def unseen_word_log_p(counts: DataFrame) -> tuple[int, int, float]:
     """Training tokens, distinct ones, and the log probability of one word that training didn't have.
 
     Unseen words share what the discounts of the single words leave.  Their number is estimated from how
-    many words were seen once and twice (Chao's lower bound), so rare spellings are unlikely each.
+    many words were seen once and twice (Chao's lower bound), and is at least that of the words seen.
     """
     total, vocabulary, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
     ).first()
-    unseen = max(1.0, once * (once - 1) / (2 * (twice + 1)))
+    unseen = max(vocabulary, once * (once - 1) / (2 * (twice + 1)), 1)
     return total, vocabulary, math.log(max(DISCOUNT * vocabulary, 1e-300) / max(total, 1) / unseen)
 
 
@@ -261,6 +263,23 @@ def _sums(texts: Texts, frequent: FrequentKeys, others: np.ndarray) -> dict[str,
     }
 
 
+def _rare_sums(summed: DataFrame, tree: SuffixTree) -> DataFrame:
+    """What the keys in ``rare`` add to each row's counts and scores.
+
+    Keys are looked up in LOOKUPS shares, one after the other, so only one share is moved at a time.
+    """
+    parts = []
+    for share in range(LOOKUPS):
+        rare = summed.select("_row", F.explode("rare").alias("key")).where(F.pmod("key", F.lit(LOOKUPS)) == share)
+        known = tree.table.where(F.pmod("key", F.lit(LOOKUPS)) == share)
+        parts.append(stored(rare.join(known, "key").groupBy("_row").agg(
+            F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("_base"),
+            F.sum("value").alias("_model"),
+        ), "rare-sums"))
+    sums = [F.sum(c).alias(c) for c in ("_known", "_base", "_model")]
+    return reduce(DataFrame.union, parts).groupBy("_row").agg(*sums)
+
+
 def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     """Score every whole text with a model learned from the rows for which ``training`` holds.
 
@@ -288,11 +307,7 @@ def score_documents(docs: DataFrame, training: Column) -> DataFrame:
     summed = stored(docs.mapInArrow(
         run, "doc_id long, n_tokens long, n_frequent long, model double, base double, rare array<long>"
     ).withColumn("_row", F.monotonically_increasing_id()), "text-sums")
-    rare = summed.select("_row", F.explode("rare").alias("rare"))
-    added = rare.join(tree.table, F.col("rare") == F.col("key")).groupBy("_row").agg(
-        F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("_base"),
-        F.sum("value").alias("_model"),
-    )
+    added = _rare_sums(summed, tree)
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     size = float(np.log10(tree.total + tree.vocabulary + 1))
     return summed.drop("rare").join(added, "_row", "left").select(

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 17
+BATCH_BYTES = 8 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BLANKS = [0x20, *range(0x09, 0x0E)]
 NOT_BLANK = np.ones(256, dtype=bool)
@@ -33,7 +35,14 @@ _BYTE_CODES = np.random.default_rng(2018).integers(1, 1 << 63, 256).astype(np.ui
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """doc_id (long) and text (string) of ``docs``, without a projection where they are so already."""
+    """doc_id (long) and text (string) of ``docs``, without a projection where they are so already.
+
+    Spark and Python each hold a whole batch of texts, for every task at work, so the session's limit on
+    the bytes of a batch is lowered to BATCH_BYTES if it is higher.
+    """
+    conf = docs.sparkSession.conf
+    if int(conf.get(_BATCH_LIMIT).rstrip("b")) > BATCH_BYTES:
+        conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
     kinds = {"doc_id": "bigint", "text": "string"}
     have = dict(docs.select(*kinds).dtypes)
     return docs.select(*[c if have[c] == kind else F.col(c).cast(kind).alias(c) for c, kind in kinds.items()])

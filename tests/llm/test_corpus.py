@@ -1,6 +1,7 @@
 """Operators that compare texts with each other, against plain Python versions of their results."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,42 @@ def test_repeated_bytes_equal_a_plain_search(odd_docs, texts_of, monkeypatch, ke
     assert len(got) == odd_docs.count()
 
 
+@pytest.mark.parametrize("length", [280, 290, 400])
+def test_long_windows_and_negative_ids_equal_a_plain_search(spark, prose, length):
+    """Made-up texts that share passages of 250 to 900 bytes, in documents with ids below 0."""
+    shared = [prose(40, 200)[:n] for n in (250, 300, 450, 900)]
+    texts = {i - 3: f"{prose(50 + i, 40)} {part} {prose(60 + i, 40)}".encode() for i, part in enumerate([*shared, *shared[1:]])}
+    seen, expected = set(), {}
+    for i, t in sorted(texts.items()):
+        gone = np.zeros(len(t), dtype=bool)
+        for p in range(len(t) - length + 1):
+            if t[p : p + length] in seen:
+                gone[p : p + length] = True
+            seen.add(t[p : p + length])
+        expected[i] = bytes(np.frombuffer(t, np.uint8)[~gone])
+    docs = spark.createDataFrame([(i, t.decode()) for i, t in texts.items()], IDS_AND_TEXTS)
+    got = repeated_passages.remove_repeated_passages(docs, length=length).collect()
+    assert {r.doc_id: bytes(r.kept_text) for r in got} == expected
+    assert any(len(expected[i]) < len(t) for i, t in texts.items())
+
+
+def test_a_window_must_hold_an_anchor_and_fit_its_range(no_docs):
+    for length in (10, 1 << 16):
+        with pytest.raises(ValueError, match="length must be"):
+            repeated_passages.remove_repeated_passages(no_docs, length=length)
+
+
+def test_random_letters_are_less_likely_than_held_out_texts(spark, prose):
+    """Made-up texts: prose from a small vocabulary, and words of letters that training never had."""
+    pick = random.Random(8)
+    vocabulary = prose(70, 300).split()
+    docs = [(i, " ".join(pick.choices(vocabulary, k=80))) for i in range(120)]
+    docs += [(1000 + i, " ".join("".join(pick.choices("pqrstuvw", k=9)) for _ in range(80))) for i in range(5)]
+    scored = suffix_tree_model.score_documents(spark.createDataFrame(docs, IDS_AND_TEXTS), F.col("doc_id") < 100).collect()
+    per_token = {r.doc_id: r.score / r.n_tokens for r in scored if r.doc_id >= 100}
+    assert max(v for i, v in per_token.items() if i >= 1000) < min(v for i, v in per_token.items() if i < 1000)
+
+
 def test_no_repeats_in_no_documents(no_docs):
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
 
