@@ -9,8 +9,7 @@ array needs to hold windows of one anchor gram only, and grams spread over all t
    are, and go on as one.
 2. Where a gram has several different ranges, these may share single windows: at the edges
    of copied passages.  A suffix array over their windows puts equal ones side by side, in
-   order of position.  Its longest-previous-factor entry reaches the full length exactly
-   where the previous smaller position in suffix order is an equal window.
+   order of position, so a window has an earlier copy exactly where its neighbour is equal.
 3. A gram with very many different ranges, such as the edge of a passage that a third of
    all documents hold, is resolved by counting its windows' hashes instead, which Spark
    aggregates before it moves them.
