@@ -18,6 +18,7 @@ from taxkin.functions.keys import census_serial_number, serial_suffix
 from taxkin.functions.predicates import in_state
 from taxkin.operators.dedupe import unique_by_key
 from taxkin.operators.numbering import dense_row_numbers
+from taxkin.operators.prefilter import key_bitmap, with_possible_partner
 
 log = logging.getLogger(__name__)
 
@@ -63,19 +64,31 @@ def link_persons(
     cfg: SurveyConfig = DEFAULT_CONFIG,
     carry: Mapping[str, str] | None = None,
     amounts: Sequence[str] = (),
+    households: DataFrame | None = None,
 ) -> DataFrame:
     """One row per person of the state's housing units found in all three files.
 
     ``extract`` is the decoded extract (repeated records allowed).  Each file is cut down to
-    housing units before anything is moved.  A housing-unit key that holds two different rows
-    fails the job; rows of group quarters are never compared.  Columns come unchanged from their source; the 80
-    replicate weights become the array ``PWGTP``.  ``carry`` maps names of further columns to the
+    the state's households before anything is moved: the census file by its state code, the
+    other two by a bitmap of the households found there.  A person of these households with two
+    different rows in one file fails the job; other rows are not compared.  Columns come
+    unchanged from their source; the 80 replicate weights become the array ``PWGTP``.  ``carry`` maps names of further columns to the
     census columns they hold; ``amounts`` names further columns of the poverty file.
+    ``households``, a ``key_bitmap`` of census serial numbers, narrows the work to those households;
+    a few others may come along.
     """
     carry = dict(carry or {})
+    census_serial = census_serial_number(F.col("SERIALNO"))
+    if households is not None:
+        acs = with_possible_partner(acs, census_serial, households)
+    elif cfg.state is not None:
+        households = key_bitmap(acs.where(in_state("ST", cfg) & housing_unit("SERIALNO")), census_serial)
+    if households is not None:
+        extract = with_possible_partner(extract, F.col("CBSERIAL"), households)
+        spm = with_possible_partner(spm, census_serial_number(F.col("serialno")), households)
     acs_rows = state_housing_acs(acs, cfg, keep=[*ACS_PERSON_COLUMNS, *replicate_columns(cfg), *carry.values()])
     acs_side = acs_rows.select(
-        census_serial_number(F.col("SERIALNO")).alias("_cb"),
+        census_serial.alias("_cb"),
         F.col("SPORDER").cast("long").alias("_pn"),
         "SERIALNO",
         *ACS_PERSON_COLUMNS,

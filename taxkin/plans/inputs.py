@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
+from taxkin.functions.keys import census_serial_number
+from taxkin.functions.predicates import in_area
 from taxkin.functions.recodes import age_recode, income_band_label, income_band_order, race_recode
 from taxkin.operators import linkage, poverty, records, scenarios, units
+from taxkin.operators.prefilter import key_bitmap, with_possible_partner
 from taxkin.sources import tables
 from taxkin.sources.codebook import codebook_layout
 from taxkin.sources.files import list_files
@@ -136,3 +139,16 @@ class SurveyInputs:
     @cached_property
     def scored(self) -> DataFrame:
         return score_persons(self.roles, self.current, self.cfg)
+
+    def scored_area(self, carry: Mapping[str, str] | None = None) -> DataFrame:
+        """Scored persons of the reporting area, with further census columns as in ``persons_with``.
+
+        Only households that share a poverty unit with somebody in the area are linked, formed
+        into tax units and pooled: the others can't change the area's figures.
+        """
+        area_units = key_bitmap(self.spm.where(in_area(self.cfg)), F.col("SPM_ID"))
+        sharing = with_possible_partner(self.spm, F.col("SPM_ID"), area_units)
+        households = key_bitmap(sharing, census_serial_number(F.col("serialno")))
+        persons = linkage.link_persons(self.acs, self.extract_rows, self.spm, self.cfg, carry, households=households)
+        scored = score_persons(units.form_tax_units(persons, self.cfg), self.current, self.cfg)
+        return scored.where(in_area(self.cfg))

@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import os
 import uuid
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxkin.config import DEFAULT_CONFIG, SurveyConfig
 from taxkin.operators import estimates, gate, linkage, records
 from taxkin.plans.inputs import SurveyInputs
+from taxkin.plans.stages import JobOutputs, input_state
 from taxkin.session import checkpoint_root
+from taxkin.sources import tables
 from taxkin.sources.packages import write_package
-from taxkin.sources.sinks import write_table
 
+SURVEY_TABLES = [tables.ACS_PERSONS, tables.IPUMS_LINES, tables.CODEBOOKS, tables.SPM_PERSONS]
 PERSON_FILE_COLUMNS = [
     "SERIAL", "PERNUM", "SERIALNO", "TAXID", "payer_id", "payer", "dependent_flag2",
     "dependent_rule", "DepHH", "DSI_eligible", "EIC_eligible", "CTC_eligible", "Blind",
@@ -29,26 +30,6 @@ PERSON_FILE_COLUMNS = [
 ]
 
 
-@dataclass
-class JobOutputs:
-    """Paths of the tables a job wrote, by name."""
-
-    out_dir: str
-    paths: dict[str, str] = field(default_factory=dict)
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.out_dir, name)
-
-
-def _materialize(spark: SparkSession, df: DataFrame, outputs: JobOutputs, name: str,
-                 fmt: str = "parquet") -> DataFrame:
-    path = write_table(df, outputs.path(name), fmt=fmt)
-    outputs.paths[name] = path
-    if fmt == "parquet":
-        return spark.read.parquet(path)
-    return df
-
-
 def form_checked_units(
     spark: SparkSession, inputs: SurveyInputs, outputs: JobOutputs, strict: bool = False
 ) -> DataFrame:
@@ -60,22 +41,20 @@ def form_checked_units(
     check stops the job here, before anything is exported.  Returns the roles.
     """
     cfg = inputs.cfg
-    seen = {name: Observation(name) for name in ("extract", "persons", "roles")}
-    extract = _materialize(spark, inputs.extract.observe(seen["extract"], *gate.extract_counts(cfg)), outputs, "extract")
-    _materialize(spark, inputs.decoded.quarantine, outputs, "extract_quarantine")
+    extract = outputs.materialize(inputs.extract, "extract", count=gate.extract_counts(cfg))
+    outputs.materialize(inputs.decoded.quarantine, "extract_quarantine")
     inputs.use("extract", extract).use("extract_rows", extract)
-    persons = _materialize(spark, inputs.persons.observe(seen["persons"], *gate.person_counts()), outputs, "persons")
+    persons = outputs.materialize(inputs.persons, "persons", count=gate.person_counts())
     inputs.use("persons", persons)
-    roles = _materialize(spark, inputs.roles.observe(seen["roles"], *gate.role_counts()), outputs, "roles")
+    roles = outputs.materialize(inputs.roles, "roles", count=gate.role_counts())
     inputs.use("roles", roles)
     coverage = linkage.source_coverage(inputs.acs, extract, inputs.spm, cfg)
-    _materialize(spark, coverage, outputs, "source_coverage")
-    counts = {name: value for observation in seen.values() for name, value in observation.get.items()}
-    counts["census_rows"] = gate.census_rows(inputs.acs, cfg)
+    outputs.materialize(coverage, "source_coverage")
+    counts = {**outputs.counts, "census_rows": gate.census_rows(inputs.acs, cfg)}
     without_role, broken = gate.failing_cases(persons, roles, counts)
-    without_role = _materialize(spark, without_role, outputs, "role_violations")
-    broken = _materialize(spark, broken, outputs, "unit_violations")
-    report = _materialize(spark, gate.gate_report(without_role, broken, counts), outputs, "export_gate")
+    without_role = outputs.materialize(without_role, "role_violations")
+    broken = outputs.materialize(broken, "unit_violations")
+    report = outputs.materialize(gate.gate_report(without_role, broken, counts), "export_gate")
     if strict:
         gate.stop_on_failure(report)
     return roles
@@ -83,39 +62,48 @@ def form_checked_units(
 
 def build_tax_units(
     spark: SparkSession, data_dir: str, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG,
-    export_format: str = "csv", strict: bool = False, inputs: SurveyInputs | None = None,
+    export_format: str = "csv", strict: bool = False, inputs: SurveyInputs | None = None, resume: bool = False,
 ) -> JobOutputs:
     """Decode and link the surveys, form tax units and write the calculator input.
 
     Writes the tables of ``form_checked_units``, then raw unit records (nulls kept), zero-filled
     records, numbered records (RECID and TAXID) and the person file with final roles, payers
     first.  With ``strict``, a failed check stops the job before any of these is written.
-    ``inputs`` may bring tables from elsewhere.
+    ``inputs`` may bring tables from elsewhere.  With ``resume``, a job that was stopped goes on
+    behind the last table it finished, unless an input or ``cfg`` has changed since.
     """
-    outputs = JobOutputs(out_dir)
+    if resume and inputs is not None:
+        raise ValueError("only a job that reads its tables from data_dir can resume")
+    made_from = input_state(spark, data_dir, SURVEY_TABLES, cfg) if inputs is None else None
+    outputs = JobOutputs(out_dir, made_from=made_from, resume=resume)
     roles = form_checked_units(spark, inputs or SurveyInputs(spark, data_dir, cfg), outputs, strict)
-    recs = _materialize(spark, records.unit_records(roles, cfg), outputs, "unit_records")
+    recs = outputs.materialize(records.unit_records(roles, cfg), "unit_records")
     raw = recs.select(*[c for c in records.EXPORT_COLUMNS if c != "RECID"])
-    _materialize(spark, raw, outputs, "tax_units_raw", fmt=export_format)
-    _materialize(spark, records.zero_filled(raw), outputs, "tax_units_zero", fmt=export_format)
-    _materialize(spark, records.numbered_records(recs), outputs, "tax_units_numbered", fmt=export_format)
+    outputs.materialize(raw, "tax_units_raw", fmt=export_format)
+    outputs.materialize(records.zero_filled(raw), "tax_units_zero", fmt=export_format)
+    outputs.materialize(records.numbered_records(recs), "tax_units_numbered", fmt=export_format)
     person_file = roles.select(*PERSON_FILE_COLUMNS).orderBy(F.desc("payer"), "SERIAL", "PERNUM")
-    _materialize(spark, person_file, outputs, "person_roles", fmt=export_format)
+    outputs.materialize(person_file, "person_roles", fmt=export_format)
     return outputs
 
 
 def run_simulation(
     spark: SparkSession, data_dir: str, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG,
-    strict: bool = False,
+    strict: bool = False, resume: bool = False,
 ) -> JobOutputs:
-    """The whole job: tax units and calculator input, current results, scored persons, reports."""
-    outputs = build_tax_units(spark, data_dir, out_dir, cfg, strict=strict)
+    """The whole job: tax units and calculator input, current results, scored persons, reports.
+
+    With ``resume`` as in ``build_tax_units``; new calculator results leave the tax units as they are.
+    """
+    outputs = build_tax_units(spark, data_dir, out_dir, cfg, strict=strict, resume=resume)
+    outputs.made_from = input_state(
+        spark, data_dir, [*SURVEY_TABLES, tables.TAX_RESULTS, tables.HOUSING_BENCHMARK], cfg)
     inputs = SurveyInputs(spark, data_dir, cfg)
     inputs.use("roles", spark.read.parquet(outputs.paths["roles"]))
     inputs.use("unit_records", spark.read.parquet(outputs.paths["unit_records"]))
-    current = _materialize(spark, inputs.current, outputs, "current_results")
+    current = outputs.materialize(inputs.current, "current_results")
     inputs.use("current", current)
-    scored = _materialize(spark, inputs.scored, outputs, "scored_persons")
+    scored = outputs.materialize(inputs.scored, "scored_persons")
     area = scored.where(F.col("puma").between(cfg.area_low, cfg.area_high))
     totals = estimates.replicate_totals(area, ["race_recode", "base_pov"], "PWGTP", cfg.replicates)
     shares = estimates.replicate_shares(totals, ["race_recode"], ["base_pov"])
@@ -129,7 +117,7 @@ def run_simulation(
         "housing_subsidy_report": estimates.subsidy_by_band(area, inputs.housing_benchmark),
     }
     for name, df in reports.items():
-        _materialize(spark, df.coalesce(1), outputs, f"report_{name}")
+        outputs.materialize(df.coalesce(1), f"report_{name}")
     return outputs
 
 

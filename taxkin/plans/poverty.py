@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxkin.functions.predicates import in_area
 from taxkin.operators import diagnostics, estimates, poverty, scenarios
 from taxkin.plans.inputs import SurveyInputs
 
@@ -78,7 +77,7 @@ def income_haircut(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_gap_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area persons' resources with the gap closed where reform lifts the unit out of poverty."""
     inputs = SurveyInputs(spark, data_dir)
-    return poverty.closed_gap_resources(inputs.scored, inputs.cfg).select(
+    return poverty.closed_gap_resources(inputs.scored_area(), inputs.cfg).select(
         *KEY, "SPM_ID", "base_resources", "reform_resources", "closedgap_resources", "wt"
     )
 
@@ -105,14 +104,13 @@ def poverty_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _area(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = SurveyInputs(spark, data_dir)
-    return inputs.scored.where(in_area(inputs.cfg))
+    return SurveyInputs(spark, data_dir).scored_area()
 
 
 def replicate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate-weight totals by race group and baseline poverty in the reporting area."""
     inputs = SurveyInputs(spark, data_dir)
-    area = inputs.scored.where(in_area(inputs.cfg))
+    area = inputs.scored_area()
     return estimates.replicate_totals(area, ["race_recode", "base_pov"], "PWGTP", inputs.cfg.replicates)
 
 
@@ -133,7 +131,7 @@ def replicate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 def replicate_interval_reform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reform poverty share per race group with the replicate spread, beside the baseline one."""
     inputs = SurveyInputs(spark, data_dir)
-    area = inputs.scored.where(in_area(inputs.cfg))
+    area = inputs.scored_area()
     totals = estimates.replicate_totals(area, ["race_recode", "reform_pov"], "PWGTP", inputs.cfg.replicates)
     shares = estimates.replicate_shares(totals, ["race_recode"], ["reform_pov"]).where(F.col("reform_pov") == 1)
     out = estimates.replicate_interval(shares, ["race_recode", "reform_pov"], inputs.cfg)
@@ -159,7 +157,7 @@ def weighted_resource_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def housing_subsidy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Housing-subsidy recipients in the area by income band, beside the benchmark, in band order."""
     inputs = SurveyInputs(spark, data_dir)
-    return estimates.subsidy_by_band(inputs.scored.where(in_area(inputs.cfg)), inputs.housing_benchmark)
+    return estimates.subsidy_by_band(inputs.scored_area(), inputs.housing_benchmark)
 
 
 def poverty_rate_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

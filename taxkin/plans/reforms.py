@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxkin.functions.predicates import in_area
 from taxkin.operators import calibration, distribution, linkage, reforms, units
 from taxkin.plans.inputs import SurveyInputs
 
@@ -63,8 +62,7 @@ def calibrated_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def reform_effect_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reform's effect on area poverty with its sampling error, overall and per race group."""
     inputs = SurveyInputs(spark, data_dir)
-    inputs.use("persons", inputs.persons_with(carry={"full_weight": "PWGTP"}))
-    area = inputs.scored.where(in_area(inputs.cfg))
+    area = inputs.scored_area(carry={"full_weight": "PWGTP"})
     return reforms.effect_error(area, "race_recode", "full_weight", n=inputs.cfg.replicates)
 
 

@@ -29,3 +29,23 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         status = remaining.next()
         found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return sorted(found)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, hpath = locate(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, replacing an earlier one."""
+    fs, hpath = locate(spark, path)
+    stream = fs.create(hpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
