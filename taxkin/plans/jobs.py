@@ -20,6 +20,7 @@ from taxkin.plans.inputs import SurveyInputs
 from taxkin.plans.stages import JobOutputs, input_state
 from taxkin.session import checkpoint_root
 from taxkin.sources import tables
+from taxkin.sources.bucketed import bucket_count, read_bucketed
 from taxkin.sources.packages import write_package
 
 SURVEY_TABLES = [tables.ACS_PERSONS, tables.IPUMS_LINES, tables.CODEBOOKS, tables.SPM_PERSONS]
@@ -46,7 +47,7 @@ def form_checked_units(
     inputs.use("extract", extract).use("extract_rows", extract)
     persons = outputs.materialize(inputs.persons, "persons", count=gate.person_counts())
     inputs.use("persons", persons)
-    roles = outputs.materialize(inputs.roles, "roles", count=gate.role_counts())
+    roles = outputs.materialize(inputs.roles, "roles", count=gate.role_counts(), key="TAXID")
     inputs.use("roles", roles)
     coverage = linkage.source_coverage(inputs.acs, extract, inputs.spm, cfg)
     outputs.materialize(coverage, "source_coverage")
@@ -99,9 +100,9 @@ def run_simulation(
     outputs.made_from = input_state(
         spark, data_dir, [*SURVEY_TABLES, tables.TAX_RESULTS, tables.HOUSING_BENCHMARK], cfg)
     inputs = SurveyInputs(spark, data_dir, cfg)
-    inputs.use("roles", spark.read.parquet(outputs.paths["roles"]))
+    inputs.use("roles", read_bucketed(spark, outputs.paths["roles"], "TAXID", bucket_count(spark)))
     inputs.use("unit_records", spark.read.parquet(outputs.paths["unit_records"]))
-    current = outputs.materialize(inputs.current, "current_results")
+    current = outputs.materialize(inputs.current, "current_results", key="RECID")
     inputs.use("current", current)
     scored = outputs.materialize(inputs.scored, "scored_persons")
     area = scored.where(F.col("puma").between(cfg.area_low, cfg.area_high))

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from taxkin.config import SurveyConfig
+from taxkin.sources.bucketed import bucket_count, read_bucketed, write_bucketed
 from taxkin.sources.files import exists, list_files, read_text, write_text
 from taxkin.sources.sinks import write_table
 from taxkin.sources.tables import table_path
@@ -47,31 +48,41 @@ class JobOutputs:
     def _record(self, name: str) -> str:
         return os.path.join(self.out_dir, "stages", f"{name}.json")
 
-    def _finished(self, spark: SparkSession, name: str, fmt: str) -> dict[str, int] | None:
-        """What was counted in a finished table that still holds, or None."""
+    def _finished(self, spark: SparkSession, name: str, layout: list) -> dict[str, int] | None:
+        """What was counted in a finished table that still holds and is stored as ``layout`` says, or None."""
         if not (self.resume and self.made_from and exists(spark, self._record(name)) and exists(spark, self.path(name))):
             return None
         try:
             record = json.loads(read_text(spark, self._record(name)))
         except ValueError:  # the job stopped while it wrote the record
             return None
-        return record["counts"] if (record["made_from"], record["format"]) == (self.made_from, fmt) else None
+        return record["counts"] if (record["made_from"], record["layout"]) == (self.made_from, layout) else None
 
-    def materialize(self, df: DataFrame, name: str, fmt: str = "parquet", count: Sequence[Column] = ()) -> DataFrame:
+    def materialize(self, df: DataFrame, name: str, fmt: str = "parquet", count: Sequence[Column] = (),
+                    key: str | None = None) -> DataFrame:
         """Write ``df`` as table ``name``, counting ``count`` on the way, and read it back.
 
-        CSV tables are for others to read: for them ``df`` itself is returned.
+        CSV tables are for others to read: for them ``df`` itself is returned.  A Parquet table is
+        stored in buckets of ``key`` if one is given.
         """
         spark, path = df.sparkSession, self.path(name)
-        counts = self._finished(spark, name, fmt)
+        buckets = bucket_count(spark) if key else 0
+        layout = [fmt, key, buckets]
+        counts = self._finished(spark, name, layout)
         if counts is None:
             if exists(spark, self._record(name)):
                 write_text(spark, self._record(name), "")  # the old table is about to go
             seen = Observation(name)
-            write_table(df.observe(seen, *count) if count else df, path, fmt=fmt)
+            observed = df.observe(seen, *count) if count else df
+            if key:
+                write_bucketed(observed, path, key, buckets)
+            else:
+                write_table(observed, path, fmt=fmt)
             counts = dict(seen.get) if count else {}
-            record = {"made_from": self.made_from, "format": fmt, "counts": counts}
+            record = {"made_from": self.made_from, "layout": layout, "counts": counts}
             write_text(spark, self._record(name), json.dumps(record))
         self.counts.update(counts)
         self.paths[name] = path
+        if key:
+            return read_bucketed(spark, path, key, buckets)
         return spark.read.parquet(path) if fmt == "parquet" else df

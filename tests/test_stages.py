@@ -6,9 +6,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from taxkin.operators import units
+from taxkin.operators import scenarios, units
 from taxkin.plans import jobs
+from taxkin.plans.inputs import SurveyInputs
 from taxkin.plans.stages import JobOutputs
+from taxkin.sources.bucketed import read_bucketed, write_bucketed
 from taxkin.sources.files import list_files
 from tests.reference import normalized
 
@@ -52,3 +54,24 @@ def test_tables_are_made_again_when_inputs_change_or_a_record_is_broken(spark, t
     (tmp_path / "stages" / ".t.json.crc").unlink()
     (tmp_path / "stages" / "t.json").write_text('{"made_from": "b", "cou')  # cut off, as by a stop
     assert run("b", 5) == 5
+
+
+def test_results_join_written_persons_without_moving_either(spark, small_dir, tmp_path):
+    """The second session's catalog doesn't know the tables yet."""
+    inputs = SurveyInputs(spark, small_dir)
+    paths = {"TAXID": str(tmp_path / "it's roles"), "RECID": str(tmp_path / "results")}
+    want = scenarios.attach_units_left(inputs.roles, inputs.current)
+    write_bucketed(inputs.roles, paths["TAXID"], "TAXID", 8)
+    write_bucketed(inputs.current, paths["RECID"], "RECID", 8)
+    for (name,) in spark.sql("SHOW TABLES LIKE 'taxkin_*'").select("tableName").collect():
+        spark.sql(f"DROP TABLE {name}")
+    roles, current = (read_bucketed(spark, path, key, 8) for key, path in paths.items())
+    small_joins = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        attached = scenarios.attach_units_left(roles, current)
+        assert "Exchange" not in attached._jdf.queryExecution().executedPlan().toString()
+        columns = ["SERIAL", "PERNUM", "TAXID", "combined", "Base_combined"]
+        assert normalized(attached.select(columns).collect()) == normalized(want.select(columns).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small_joins)
