@@ -180,6 +180,24 @@ def test_language_model_keeps_contexts_that_are_rare_in_a_large_corpus(spark, pr
     assert scores[8] > -5 and scores[8] > scores[100] + 2
 
 
+def test_runs_are_counted_and_looked_up_in_packed_shares(spark, prose, monkeypatch):
+    texts = [" ".join(prose(i % 7, 60).split()[i % 5 :]) for i in range(40)] + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), IDS_AND_TEXTS).coalesce(1)
+    in_one = {r.doc_id: r.score for r in suffix_tree_model.score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
+    monkeypatch.setattr(suffix_tree_model, "SHARE_TOKENS", 100)
+    monkeypatch.setattr(suffix_tree_model, "MIN_SHARE", 1.0)
+    in_many = {r.doc_id: r.score for r in suffix_tree_model.score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
+    assert in_many == pytest.approx(in_one)
+    tokens = [None] + [w for t in texts for w in [*(t or "").split(), None]]
+    pairs = Counter(zip(tokens[:-1], tokens[1:]))
+    every_word = suffix_tree_model.key_filter(suffix_tree_model.count_words(docs).select(F.col("word").alias("key")))
+    counted = suffix_tree_model._count_next(docs, 1, every_word, len(tokens))
+    assert sorted(r.n for r in counted.collect()) == sorted(n for n in pairs.values() if n > 1)
+    # What is moved grows with the shares, not with the runs.
+    moved = suffix_tree_model._packed_runs(docs, 1, every_word, 100).count()
+    assert 1 < moved <= 2 < len(pairs)
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     page = "<p>ü</p>\r\n\r\nWARC/1.0\r\n" * 80
     rows = [(1, "http://a.example/x?q=1", page), (2, "http://a.example/x?q=1", page), (3, None, page), (4, "http://[bad", None),
